@@ -11,6 +11,7 @@ so under a fresh folder below the session's checkpoint folder.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +19,14 @@ from tripscope.functions.arith import fare_ratios as ratio_columns
 from tripscope.functions.codes import encode_flag as flag_column
 from tripscope.functions.time import calendar_parts as calendar_columns
 from tripscope.functions.time import duration_seconds as duration_column
-from tripscope.operators import cleaning, features, quality, text
+from tripscope.operators import cleaning, clustering, decomposition, features, quality, sampling, stats, text
+from tripscope.plans import segments
 from tripscope.plans import trips as trip_jobs
 from tripscope.plans import words as word_jobs
-from tripscope.schema import DROPOFF, PICKUP, RAW_TRIP_COLUMNS
+from tripscope.schema import CLUSTER_FEATURES, DROPOFF, PICKUP, RAW_TRIP_COLUMNS
 from tripscope.session import new_run_folder, table_path
 from tripscope.sources.files import conform_raw_trips
+from tripscope.sources.sinks import sink_parquet
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -238,3 +241,228 @@ def incremental_word_count(spark: SparkSession, folder: str) -> DataFrame:
     return word_jobs.incremental_word_count(
         book_lines(spark, folder), read_table(spark, folder, "partial_counts")
     )
+
+
+# ---------------------------------------------------------------- statistics and reduction
+
+# Five fixed centers in component space: the origin and +-5 on the first two axes.
+GIVEN_CENTERS = [
+    [0.0, 0.0, 0.0, 0.0, 0.0],
+    [5.0, 0.0, 0.0, 0.0, 0.0],
+    [-5.0, 0.0, 0.0, 0.0, 0.0],
+    [0.0, 5.0, 0.0, 0.0, 0.0],
+    [0.0, -5.0, 0.0, 0.0, 0.0],
+]
+
+
+def derived_trips(spark: SparkSession, folder: str, table: str = "yellow_trips") -> DataFrame:
+    """Cleaned and derived trips, lazily (ids drawn but not stored)."""
+    return trip_jobs.transform_trips(read_table(spark, folder, table))
+
+
+def feature_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and sample deviation of the ten clustering features."""
+    return stats.feature_statistics(derived_trips(spark, folder), CLUSTER_FEATURES)
+
+
+def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
+    """z-scores of the ten clustering features of every cleaned trip."""
+    trips = derived_trips(spark, folder)
+    return segments.fit_reduction(trips).scale(trips)
+
+
+def reduce_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Variance shares of the ten components; the reduced features are written too."""
+    run = new_run_folder(spark, "reduce_dimensions")
+    trips = trip_jobs.write_trip_table(spark, read_table(spark, folder, "yellow_trips"), f"{run}/trips")
+    model = segments.fit_reduction(trips)
+    sink_parquet(model.reduce(trips), f"{run}/pca_features")
+    variance = decomposition.variance_table(spark, model.pca)
+    sink_parquet(variance, f"{run}/pca_variance")
+    return spark.read.parquet(f"{run}/pca_variance")
+
+
+def pca_loadings(spark: SparkSession, folder: str) -> DataFrame:
+    """Loadings of all ten components, signs fixed."""
+    model = segments.fit_reduction(derived_trips(spark, folder))
+    return decomposition.loadings_table(spark, model.pca)
+
+
+def select_n_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Components kept under the 0.9 running-share rule."""
+    model = segments.fit_reduction(derived_trips(spark, folder))
+    return spark.createDataFrame([(model.n_components,)], "n_components bigint")
+
+
+def project_trip_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip ids with their leading component scores, written and read back."""
+    run = new_run_folder(spark, "project_trip_features")
+    trips = trip_jobs.write_trip_table(spark, read_table(spark, folder, "yellow_trips"), f"{run}/trips")
+    sink_parquet(segments.fit_reduction(trips).reduce(trips), f"{run}/pca_features")
+    return spark.read.parquet(f"{run}/pca_features")
+
+
+def correlation_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlation of every ordered pair of the 18 trip features."""
+    return segments.correlation_map(derived_trips(spark, folder))
+
+
+def correlation_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The correlation map per pickup month."""
+    return segments.correlation_map(derived_trips(spark, folder), by=("month",))
+
+
+def new_month_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The later month conformed to the standard schema, cleaned and derived."""
+    return derived_trips(spark, folder, "yellow_trips_drift")
+
+
+def apply_scaler_new_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The new month's z-scores under the scaler fitted on earlier months."""
+    model = segments.fit_reduction(derived_trips(spark, folder))
+    return model.scale(new_month_trips(spark, folder))
+
+
+def project_new_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The new month reduced with the components fitted on earlier months; the model is kept."""
+    run = new_run_folder(spark, "project_new_month")
+    model = segments.fit_reduction(derived_trips(spark, folder))
+    model.save(spark, f"{run}/model")
+    kept = segments.SegmentModel.load(spark, f"{run}/model")
+    sink_parquet(kept.reduce(new_month_trips(spark, folder)), f"{run}/new_month_features")
+    return spark.read.parquet(f"{run}/new_month_features")
+
+
+def cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and feature means per stand-in cluster (pickup zone mod 5)."""
+    trips = derived_trips(spark, folder).withColumn("cluster", F.pmod(F.col("pu_location"), F.lit(5)))
+    return segments.cluster_profiles(trips)
+
+
+def cluster_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to 1000 trips per stand-in cluster (pickup zone mod 5), smallest ids."""
+    trips = trip_table(spark, folder, "cluster_sample")
+    labels = trips.select("id", F.pmod(F.col("pu_location"), F.lit(5)).cast("int").alias("cluster"))
+    return segments.cluster_sample(trips, labels, 1000)
+
+
+# ---------------------------------------------------------------- k-means on trip vectors
+
+
+def trip_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips in component space: ``id`` and the ``features`` array."""
+    return read_table(spark, folder, "trip_vectors")
+
+
+def given_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip vectors with the nearest of the five given centers."""
+    vecs = trip_vectors(spark, folder)
+    idx, _ = clustering.nearest_center(F.col("features"), np.array(GIVEN_CENTERS))
+    return vecs.select("id", "features", idx.alias("cluster"))
+
+
+def assign_to_centers(spark: SparkSession, folder: str) -> DataFrame:
+    """Nearest of the five given centers and the squared distance to it."""
+    return clustering.assign_to_centers(trip_vectors(spark, folder), np.array(GIVEN_CENTERS))
+
+
+def wcss_for_centers(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and within-cluster sum of squares for the five given centers."""
+    _, dist = clustering.nearest_center(F.col("features"), np.array(GIVEN_CENTERS))
+    return trip_vectors(spark, folder).agg(
+        F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(dist), F.lit(0.0)).alias("wcss")
+    )
+
+
+def silhouette_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean silhouette of the given-center labelling."""
+    s = clustering.silhouette(given_labels(spark, folder), "features", "cluster")
+    return spark.createDataFrame([(s,)], "silhouette_score double")
+
+
+def bernoulli_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Each trip vector kept with probability 0.001, the same rows on every run."""
+    return sampling.bernoulli_sample(trip_vectors(spark, folder), 0.001, "id", 42)
+
+
+def sample_per_cluster(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to 1000 trip vectors per given-center cluster, smallest ids."""
+    return sampling.top_n_per_group(given_labels(spark, folder), "cluster", "id", 1000).select(
+        "id", "features", "cluster"
+    )
+
+
+def rank_within_cluster(spark: SparkSession, folder: str) -> DataFrame:
+    """Position of each trip vector's id within its given-center cluster."""
+    labels = given_labels(spark, folder).select("id", "cluster")
+    return sampling.rank_within_group(labels, "cluster", "id").select("id", "cluster", "row_number")
+
+
+def kmeans_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Five k-means centers over all trip vectors with their sizes; the model is kept."""
+    run = new_run_folder(spark, "kmeans_fit")
+    vecs = trip_vectors(spark, folder)
+    fit = clustering.fit_kmeans(vecs, 5)
+    centers = spark.createDataFrame(
+        [(i, [float(v) for v in c]) for i, c in enumerate(fit.centers)], "cluster int, center array<double>"
+    )
+    sink_parquet(centers, f"{run}/kmeans_centers")
+    idx, _ = clustering.nearest_center(F.col("features"), fit.centers)
+    sizes = vecs.groupBy(idx.alias("cluster")).agg(F.count(F.lit(1)).alias("size"))
+    return spark.read.parquet(f"{run}/kmeans_centers").join(sizes, "cluster", "left").select(
+        "cluster", "center", F.coalesce(F.col("size"), F.lit(0)).cast("long").alias("size")
+    )
+
+
+def cluster_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """k-means (k=5) label of every trip vector, written as the assignment table."""
+    run = new_run_folder(spark, "cluster_trips")
+    _, labels = segments.cluster_vectors(trip_vectors(spark, folder), 5)
+    sink_parquet(labels, f"{run}/clustered_data")
+    return spark.read.parquet(f"{run}/clustered_data")
+
+
+def score_k_range(spark: SparkSession, folder: str) -> DataFrame:
+    """k from 2 to 10 scored on a 0.1% sample of the trip vectors."""
+    return segments.score_k_range(trip_vectors(spark, folder), 2, 10, 0.001)
+
+
+def score_k_full(spark: SparkSession, folder: str) -> DataFrame:
+    """k from 2 to 10 scored on every trip vector."""
+    return segments.score_k_all(trip_vectors(spark, folder), 2, 10)
+
+
+def cluster_raw_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw trips to a segment per trip: clean, standardize, reduce, k-means (k=5)."""
+    run = new_run_folder(spark, "cluster_raw_trips")
+    trips = trip_jobs.write_trip_table(spark, read_table(spark, folder, "yellow_trips"), f"{run}/trips")
+    model = segments.fit_reduction(trips)
+    sink_parquet(model.reduce(trips), f"{run}/pca_features")
+    features = spark.read.parquet(f"{run}/pca_features")
+    _, labels = segments.cluster_vectors(features, 5)
+    sink_parquet(labels, f"{run}/clustered_data")
+    return spark.read.parquet(f"{run}/clustered_data")
+
+
+def cluster_sample_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to 1000 full trip rows per k-means segment of the same run, smallest ids."""
+    run = new_run_folder(spark, "cluster_sample_kmeans")
+    trips = trip_jobs.write_trip_table(spark, read_table(spark, folder, "yellow_trips"), f"{run}/trips")
+    model = segments.fit_reduction(trips)
+    sink_parquet(model.reduce(trips), f"{run}/pca_features")
+    _, labels = segments.cluster_vectors(spark.read.parquet(f"{run}/pca_features"), 5)
+    sink_parquet(labels, f"{run}/clustered_data")
+    return segments.cluster_sample(trips, spark.read.parquet(f"{run}/clustered_data"), 1000)
+
+
+def score_new_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The new month cleaned and labelled with the segment model of earlier months."""
+    run = new_run_folder(spark, "score_new_trips")
+    trips = trip_jobs.write_trip_table(spark, read_table(spark, folder, "yellow_trips"), f"{run}/trips")
+    model = segments.fit_reduction(trips)
+    sink_parquet(model.reduce(trips), f"{run}/pca_features")
+    centers, _ = segments.cluster_vectors(spark.read.parquet(f"{run}/pca_features"), 5)
+    segments.with_centers(model, centers).save(spark, f"{run}/model")
+    kept = segments.SegmentModel.load(spark, f"{run}/model")
+    new = trip_jobs.write_trip_table(spark, read_table(spark, folder, "yellow_trips_drift"), f"{run}/new_trips")
+    return kept.label(new)
