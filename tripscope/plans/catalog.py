@@ -20,11 +20,12 @@ from tripscope.functions.codes import encode_flag as flag_column
 from tripscope.functions.time import calendar_parts as calendar_columns
 from tripscope.functions.time import duration_seconds as duration_column
 from tripscope.operators import cleaning, clustering, decomposition, features, quality, sampling, stats, text
-from tripscope.plans import segments
+from tripscope.plans import lake, segments
 from tripscope.plans import trips as trip_jobs
 from tripscope.plans import words as word_jobs
 from tripscope.schema import CLUSTER_FEATURES, DROPOFF, PICKUP, RAW_TRIP_COLUMNS
 from tripscope.session import new_run_folder, table_path
+from tripscope.sources import files
 from tripscope.sources.files import conform_raw_trips
 from tripscope.sources.sinks import sink_parquet
 
@@ -466,3 +467,79 @@ def score_new_trips(spark: SparkSession, folder: str) -> DataFrame:
     kept = segments.SegmentModel.load(spark, f"{run}/model")
     new = trip_jobs.write_trip_table(spark, read_table(spark, folder, "yellow_trips_drift"), f"{run}/new_trips")
     return kept.label(new)
+
+
+# ---------------------------------------------------------------- files, lake and warehouse
+
+# Which table of the folder holds each requested month's raw trips.
+MONTH_TABLES = {
+    "2023-07": "yellow_trips",
+    "2023-08": "yellow_trips",
+    "2023-09": "yellow_trips",
+    "2023-10": "yellow_trips",
+    "2023-11": "yellow_trips",
+    "2023-12": "yellow_trips",
+    "2024-01": "yellow_trips_drift",
+}
+
+
+def month_files(folder: str) -> list[tuple[str, str]]:
+    """(months, path) of each distinct month file of the folder, in month order."""
+    seen: dict[str, list[str]] = {}
+    for month, table in MONTH_TABLES.items():
+        seen.setdefault(table_path(folder, table), []).append(month)
+    return [(f"{ms[0]}..{ms[-1]}" if len(ms) > 1 else ms[0], path) for path, ms in seen.items()]
+
+
+def scan_monthly_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Months 2023-07 to 2024-01 in one standard-schema table; missing months are logged."""
+    df, _missing = files.scan_monthly_files(spark, month_files(folder))
+    return df
+
+
+def check_raw_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw month file's columns against the standard 19-column schema."""
+    return files.check_raw_schema(
+        spark, [(t, read_table(spark, folder, t)) for t in ("yellow_trips", "yellow_trips_drift")]
+    )
+
+
+def ingest_to_lake(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw trip file landed in a fresh lake folder and read back."""
+    run = new_run_folder(spark, "ingest_to_lake")
+    return lake.land_raw_files(spark, folder, f"{run}/raw-data", glob="yellow_trips.parquet")
+
+
+def append_trip_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The trip table of earlier months with the new month added as its own batch."""
+    run = new_run_folder(spark, "append_trip_month")
+    table = f"{run}/trips"
+    lake.append_trip_month(spark, read_table(spark, folder, "yellow_trips"), table, "2023-07..2023-12")
+    return lake.append_trip_month(spark, read_table(spark, folder, "yellow_trips_drift"), table, "2024-01")
+
+
+def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip table, k-means assignments and k scores copied into a warehouse folder."""
+    run = new_run_folder(spark, "publish_tables")
+    trips = trip_table(spark, folder, "publish_tables")
+    vecs = trip_vectors(spark, folder)
+    _, labels = segments.cluster_vectors(vecs, 5)
+    sink_parquet(labels, f"{run}/clustered-data")
+    sink_parquet(segments.score_k_all(vecs, 2, 10), f"{run}/k-scores")
+    return lake.publish_tables(
+        spark,
+        {
+            "transformed_data": trips,
+            "clustered_data": spark.read.parquet(f"{run}/clustered-data"),
+            "k_score": spark.read.parquet(f"{run}/k-scores"),
+        },
+        lake.Warehouse(folder=f"{run}/warehouse"),
+    )
+
+
+def segment_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole trip job over the raw trips, publishing to a warehouse folder."""
+    run = new_run_folder(spark, "segment_trips")
+    return lake.segment_trips(
+        spark, read_table(spark, folder, "yellow_trips"), run, lake.Warehouse(folder=f"{run}/warehouse")
+    )

@@ -61,7 +61,9 @@ def conform_raw_trips(df: DataFrame) -> DataFrame:
     Column names match regardless of case (``airport_fee`` fills
     ``Airport_fee``).  Codes stored as bigint become int, whole doubles
     become bigint, and instant timestamps become their UTC wall-clock
-    reading; nulls stay null.  A missing standard column is an error.
+    reading; nulls stay null, and a value the standard type cannot hold
+    (NaN or out of range) becomes null.  A missing standard column is an
+    error.
     """
     cols = []
     for field in RAW_TRIP_SCHEMA.fields:
@@ -73,7 +75,7 @@ def conform_raw_trips(df: DataFrame) -> DataFrame:
         if isinstance(field.dataType, T.TimestampNTZType) and isinstance(src, T.TimestampType):
             col = utc_wall_clock(col)
         elif src != field.dataType:
-            col = col.cast(field.dataType)
+            col = col.try_cast(field.dataType)
         cols.append(col.alias(field.name))
     return df.select(*cols)
 
@@ -151,3 +153,24 @@ def require_standard_columns(df: DataFrame, source: str) -> None:
 def ingest_to_lake(df: DataFrame, target: str, fmt: str = "parquet") -> None:
     """Land raw input in the lake, failing and changing nothing if ``target`` exists."""
     df.write.mode("errorifexists").format(fmt).save(target)
+
+
+def scan_monthly_dataset(
+    spark: SparkSession,
+    base: str,
+    datasets: Sequence[str],
+    years: Sequence[int],
+    months: Sequence[int],
+) -> tuple[DataFrame, list[str]]:
+    """Read ``{base}/{dataset}{year}-{month}.parquet`` for every combination.
+
+    Missing files are reported and skipped; each file is conformed to the
+    standard schema before the union.
+    """
+    files = [
+        (f"{d}{y:04d}-{m:02d}", f"{base.rstrip('/')}/{month_file_name(d, y, m)}")
+        for d in datasets
+        for y in years
+        for m in months
+    ]
+    return scan_monthly_files(spark, files)
