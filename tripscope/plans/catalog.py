@@ -19,7 +19,17 @@ from tripscope.functions.arith import fare_ratios as ratio_columns
 from tripscope.functions.codes import encode_flag as flag_column
 from tripscope.functions.time import calendar_parts as calendar_columns
 from tripscope.functions.time import duration_seconds as duration_column
-from tripscope.operators import cleaning, clustering, decomposition, features, quality, sampling, stats, text
+from tripscope.operators import (
+    cleaning,
+    clustering,
+    decomposition,
+    features,
+    quality,
+    sampling,
+    sketches,
+    stats,
+    text,
+)
 from tripscope.plans import lake, segments
 from tripscope.plans import trips as trip_jobs
 from tripscope.plans import words as word_jobs
@@ -543,3 +553,29 @@ def segment_trips(spark: SparkSession, folder: str) -> DataFrame:
     return lake.segment_trips(
         spark, read_table(spark, folder, "yellow_trips"), run, lake.Warehouse(folder=f"{run}/warehouse")
     )
+
+
+# ---------------------------------------------------------------- approximate summaries
+
+
+def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog++ estimate of the number of distinct words."""
+    return sketches.approx_distinct(text.words(book_lines(spark, folder)), "word")
+
+
+def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 most frequent words from mergeable Misra-Gries summaries."""
+    return sketches.heavy_hitters(text.words(book_lines(spark, folder)), 100)
+
+
+def approx_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct word with its count-min sketch estimate."""
+    return sketches.count_min_estimates(text.words(book_lines(spark, folder)))
+
+
+def approx_fare_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles and 95th percentile of the amount charged per pickup hour."""
+    trips = cleaned_raw_trips(spark, folder).select(
+        F.hour(F.col(PICKUP)).cast("long").alias("hour"), "total_amount"
+    )
+    return sketches.approx_quantiles(trips, "total_amount", "hour")
