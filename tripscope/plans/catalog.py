@@ -30,6 +30,7 @@ from tripscope.operators import (
     stats,
     text,
 )
+from tripscope import streaming
 from tripscope.plans import lake, segments
 from tripscope.plans import trips as trip_jobs
 from tripscope.plans import words as word_jobs
@@ -579,3 +580,56 @@ def approx_fare_quantiles(spark: SparkSession, folder: str) -> DataFrame:
         F.hour(F.col(PICKUP)).cast("long").alias("hour"), "total_amount"
     )
     return sketches.approx_quantiles(trips, "total_amount", "hour")
+
+
+# ---------------------------------------------------------------- streams over arriving files
+
+
+def _stream_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return streaming.read_stream(spark, folder, glob=f"{table}.parquet")
+
+
+def stream_transform_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw trips streamed through cleaning into an appended trip table."""
+    run = new_run_folder(spark, "stream_transform_trips")
+    raw = _stream_source(spark, folder, "yellow_trips")
+    streaming.run_available(streaming.stream_transform_trips(raw, f"{run}/trips", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/trips")
+
+
+def stream_hourly_trip_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-hour counts kept in streaming state as trips arrive, late ones included."""
+    run = new_run_folder(spark, "stream_hourly_trip_counts")
+    raw = _stream_source(spark, folder, "yellow_trips")
+    streaming.run_available(streaming.stream_hourly_trip_counts(raw, f"{run}/hourly", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/hourly")
+
+
+def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Running word totals over streamed book lines; repeated words published."""
+    run = new_run_folder(spark, "stream_word_count")
+    lines = _stream_source(spark, folder, "book_lines")
+    streaming.run_available(streaming.stream_word_count(lines, f"{run}/word_count", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/word_count")
+
+
+def stream_merge_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running merge of streamed word-count shards; totals of 2 or more published."""
+    run = new_run_folder(spark, "stream_merge_counts")
+    lines = _stream_source(spark, folder, "partial_counts")
+    streaming.run_available(streaming.stream_merge_counts(lines, f"{run}/merged", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/merged")
+
+
+def stream_score_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """New-month trips streamed in and labelled with the model fitted on earlier months."""
+    run = new_run_folder(spark, "stream_score_trips")
+    trips = trip_jobs.write_trip_table(spark, read_table(spark, folder, "yellow_trips"), f"{run}/trips")
+    model = segments.fit_reduction(trips)
+    sink_parquet(model.reduce(trips), f"{run}/pca_features")
+    centers, _ = segments.cluster_vectors(spark.read.parquet(f"{run}/pca_features"), 5)
+    segments.with_centers(model, centers).save(spark, f"{run}/model")
+    kept = segments.SegmentModel.load(spark, f"{run}/model")
+    raw = _stream_source(spark, folder, "yellow_trips_drift")
+    streaming.run_available(streaming.stream_score_trips(raw, kept, f"{run}/scored", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/scored")
