@@ -101,6 +101,11 @@ def standardize_columns(cols: Sequence[str], mean: Sequence[float], std: Sequenc
     return out
 
 
+def standardize(df: DataFrame, cols: Sequence[str], moments: Moments, out: str = "scaled_features") -> DataFrame:
+    """Add ``out``: the array of z-scores of ``cols`` under fitted ``moments``."""
+    return df.withColumn(out, F.array(*standardize_columns(cols, moments.mean, moments.std)))
+
+
 def _upper(i: int, j: int, d: int) -> int:
     """0-based index of pair (i, j), i <= j, in row-major upper-triangle order."""
     return i * d - i * (i - 1) // 2 + (j - i)
@@ -149,10 +154,9 @@ def correlation_long(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ())
     vii, vjj = cov(F.col("ii"), a_i, a_i), cov(F.col("jj"), a_j, a_j)
     prod = vii * vjj
     ok = (n > 1) & F.element_at("varies", ci) & F.element_at("varies", cj) & (prod > 0)
-    r = F.when(ok, cov(F.col("ij"), a_i, a_j) / F.sqrt(prod))
-    score = F.when(ci == cj, F.lit(1.0)).otherwise(
-        F.coalesce(F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)), F.lit(float("nan")))
-    )
+    # Clamp inside the guarded branch: least/greatest skip nulls.
+    r = F.when(ok, F.least(F.greatest(cov(F.col("ij"), a_i, a_j) / F.sqrt(prod), F.lit(-1.0)), F.lit(1.0)))
+    score = F.when(ci == cj, F.lit(1.0)).otherwise(F.coalesce(r, F.lit(float("nan"))))
     return cells.select(
         *by, F.element_at(names, ci).alias("v1"), F.element_at(names, cj).alias("v2"), score.alias("correlation_score")
     )
