@@ -10,6 +10,7 @@ numbers.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,58 +63,61 @@ def silhouette(df: DataFrame, col: str = "features", cluster: str = "cluster") -
     cluster C is ``||x||^2 - 2 x.S_C / n_C + Q_C / n_C``, with ``S_C`` the sum
     and ``Q_C`` the summed squared norms of C.  A first aggregation gets
     ``n_C, S_C, Q_C`` per cluster (k rows); the second computes each row's
-    silhouette with them as literals.  ``a`` excludes the row itself
-    (divisor ``n_A - 1``); a one-row cluster scores 0; ``b`` ranges over the
-    other non-empty clusters.
+    mean distances to all clusters as one array, then its silhouette.  ``a``
+    excludes the row itself (factor ``n_A / (n_A - 1)``); a one-row cluster
+    scores 0; ``b`` ranges over the other non-empty clusters.
     """
-    first = df.select(F.col(col).alias("x"), F.col(cluster).alias("c")).limit(1).collect()
+    first = df.select(F.size(F.col(col)).alias("d")).limit(1).collect()
     if not first:
         raise ValueError("silhouette of an empty table")
-    d = len(first[0]["x"])
-    norm = None
-    for i in range(d):
-        t = F.col(col).getItem(i) * F.col(col).getItem(i)
-        norm = t if norm is None else norm + t
+    d = int(first[0]["d"])
+    x = F.col(col)
+    norm = F.aggregate(x, F.lit(0.0), lambda acc, v: acc + v * v)
     stats = (
         df.groupBy(F.col(cluster).alias("c"))
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.sum(norm).alias("q"),
-            *[F.sum(F.col(col).getItem(i)).alias(f"s{i}") for i in range(d)],
+            *[F.sum(x.getItem(i)).alias(f"s{i}") for i in range(d)],
         )
         .collect()
     )
     clusters = sorted(stats, key=lambda r: r["c"])
     if len(clusters) < 2:
         raise ValueError("silhouette needs at least two non-empty clusters")
-    x_norm = norm
-
-    def total_dist(r) -> Column:
+    labels = [r["c"] for r in clusters]
+    sizes = [int(r["n"]) for r in clusters]
+    means = []
+    for r in clusters:
+        n = float(r["n"])
         dot = None
         for i in range(d):
-            t = F.col(col).getItem(i) * F.lit(float(r[f"s{i}"]))
+            t = x.getItem(i) * F.lit(float(r[f"s{i}"]) / n)
             dot = t if dot is None else dot + t
-        return F.lit(float(r["n"])) * x_norm - F.lit(2.0) * dot + F.lit(float(r["q"]))
-
-    own = F.col(cluster)
-    a = None
-    own_n = None
-    for r in clusters:
-        is_own = own == F.lit(r["c"])
-        a_r = total_dist(r) / F.lit(float(max(r["n"] - 1, 1)))
-        a = F.when(is_own, a_r) if a is None else a.when(is_own, a_r)
-        own_n = F.when(is_own, F.lit(r["n"])) if own_n is None else own_n.when(is_own, F.lit(r["n"]))
-    b = None
-    for r in clusters:
-        mean_r = F.when(own != F.lit(r["c"]), total_dist(r) / F.lit(float(r["n"])))
-        b = mean_r if b is None else F.least(b, mean_r)
+        means.append(F.col("_norm") - F.lit(2.0) * dot + F.lit(float(r["q"]) / n))
+    pos = None
+    for k, lab in enumerate(labels):
+        pos = F.when(F.col(cluster) == F.lit(lab), F.lit(k)) if pos is None else pos.when(F.col(cluster) == F.lit(lab), F.lit(k))
+    scored = (
+        df.select(x, F.col(cluster), norm.alias("_norm"))
+        .select(F.array(*means).alias("_md"), pos.alias("_p"))
+        .select(
+            "_md",
+            "_p",
+            F.element_at(F.array(*[F.lit(n) for n in sizes]), F.col("_p") + 1).alias("_n"),
+        )
+    )
+    own = F.element_at(F.col("_md"), F.col("_p") + 1)
+    n_own = F.col("_n").cast("double")
+    a = own * n_own / F.greatest(n_own - F.lit(1.0), F.lit(1.0))
+    b = F.array_min(F.filter(F.col("_md"), lambda v, i: i != F.col("_p")))
     s = (
-        F.when(own_n == 1, F.lit(0.0))
+        F.when(F.col("_n") == 1, F.lit(0.0))
         .when(a < b, F.lit(1.0) - a / b)
         .when(a > b, b / a - F.lit(1.0))
         .otherwise(F.lit(0.0))
     )
-    return float(df.select(F.avg(s).alias("s")).first()["s"])
+    return float(scored.select(F.avg(s).alias("s")).first()["s"])
 
 
 @dataclass(frozen=True)
@@ -172,6 +176,7 @@ def k_sweep(
     seed: int | None = DEFAULT_SEED,
     max_iter: int = 20,
     tol: float = 1e-4,
+    parallelism: int = 4,
 ) -> list[tuple[int, float, float]]:
     """(k, wcss, silhouette) for every k from ``k_start`` to ``k_end`` inclusive, on the same rows.
 
@@ -185,13 +190,18 @@ def k_sweep(
                 f"the rows hold fewer than k_end={k_end} distinct points; "
                 "use a larger sample fraction or more data"
             )
-        out = []
-        for k in range(k_start, k_end + 1):
+
+        def score(k: int) -> tuple[int, float, float]:
             fit = fit_kmeans(rows, k, col, seed, max_iter, tol)
             _, cost = wcss(rows, fit.centers, col)
             idx, _ = nearest_center(F.col(col), fit.centers)
             labelled = rows.select(col, idx.alias("cluster"))
-            out.append((k, cost, silhouette(labelled, col, "cluster")))
-        return out
+            return k, cost, silhouette(labelled, col, "cluster")
+
+        # The fits are independent Spark jobs; running a few at once keeps the
+        # cluster busy while each waits on its many short iterations.
+        ks = list(range(k_start, k_end + 1))
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(ks)))) as pool:
+            return list(pool.map(score, ks))
     finally:
         rows.unpersist()
