@@ -176,9 +176,16 @@ def book_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "book_lines")
 
 
+def published_word_counts(spark: SparkSession, counts: DataFrame, job: str) -> DataFrame:
+    """Write sorted counts as headerless TSV in a fresh folder and read them back, sorted."""
+    out = f"{new_run_folder(spark, job)}/counts"
+    word_jobs.write_word_count(counts, out)
+    return text.sort_by_key(files.read_word_counts(spark, out))
+
+
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Words seen at least twice over all lines, sorted by word."""
-    return word_jobs.word_count(book_lines(spark, folder))
+    """Words seen at least twice over all lines, written as sorted TSV and read back."""
+    return published_word_counts(spark, word_jobs.word_count(book_lines(spark, folder)), "word_count")
 
 
 def tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -239,8 +246,9 @@ def parse_count_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Merged totals of 2 or more over all shards, sorted by word."""
-    return word_jobs.merged_counts(read_table(spark, folder, "partial_counts"))
+    """Merged totals of 2 or more over all shards, written as sorted TSV and read back."""
+    merged = word_jobs.merged_counts(read_table(spark, folder, "partial_counts"))
+    return published_word_counts(spark, merged, "merge_counts")
 
 
 def count_lines_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,9 +258,8 @@ def count_lines_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Partial counts plus the counts of the book lines, totals of 2 or more."""
-    return word_jobs.incremental_word_count(
-        book_lines(spark, folder), read_table(spark, folder, "partial_counts")
-    )
+    merged = word_jobs.incremental_word_count(book_lines(spark, folder), read_table(spark, folder, "partial_counts"))
+    return published_word_counts(spark, merged, "incremental_word_count")
 
 
 # ---------------------------------------------------------------- statistics and reduction
@@ -284,13 +291,14 @@ def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reduce_dimensions(spark: SparkSession, folder: str) -> DataFrame:
-    """Variance shares of the ten components; the reduced features are written too."""
+    """Variance shares of the ten components; reduced features written, variance published."""
     run = new_run_folder(spark, "reduce_dimensions")
     trips = trip_jobs.write_trip_table(spark, read_table(spark, folder, "yellow_trips"), f"{run}/trips")
     model = segments.fit_reduction(trips)
     sink_parquet(model.reduce(trips), f"{run}/pca_features")
     variance = decomposition.variance_table(spark, model.pca)
     sink_parquet(variance, f"{run}/pca_variance")
+    lake.Warehouse(folder=f"{run}/warehouse").publish(spark.read.parquet(f"{run}/pca_variance"), "pca_variance")
     return spark.read.parquet(f"{run}/pca_variance")
 
 
@@ -315,8 +323,12 @@ def project_trip_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def correlation_map(spark: SparkSession, folder: str) -> DataFrame:
-    """Pearson correlation of every ordered pair of the 18 trip features."""
-    return segments.correlation_map(derived_trips(spark, folder))
+    """Pearson correlation of every ordered pair of the 18 trip features, written and published."""
+    run = new_run_folder(spark, "correlation_map")
+    sink_parquet(segments.correlation_map(derived_trips(spark, folder)), f"{run}/correlation-map")
+    table = spark.read.parquet(f"{run}/correlation-map")
+    lake.Warehouse(folder=f"{run}/warehouse").publish(table, "correlation")
+    return table
 
 
 def correlation_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -352,10 +364,13 @@ def cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """Up to 1000 trips per stand-in cluster (pickup zone mod 5), smallest ids."""
-    trips = trip_table(spark, folder, "cluster_sample")
+    """Up to 1000 trips per stand-in cluster (pickup zone mod 5), smallest ids, published as ``cluster``."""
+    run = new_run_folder(spark, "cluster_sample")
+    trips = trip_jobs.write_trip_table(spark, read_table(spark, folder, "yellow_trips"), f"{run}/trips")
     labels = trips.select("id", F.pmod(F.col("pu_location"), F.lit(5)).cast("int").alias("cluster"))
-    return segments.cluster_sample(trips, labels, 1000)
+    warehouse = lake.Warehouse(folder=f"{run}/warehouse")
+    warehouse.publish(segments.cluster_sample(trips, labels, 1000), "cluster")
+    return spark.read.parquet(f"{run}/warehouse/cluster")
 
 
 # ---------------------------------------------------------------- k-means on trip vectors
@@ -427,16 +442,22 @@ def kmeans_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """k-means (k=5) label of every trip vector, written as the assignment table."""
+    """k-means (k=5) label of every trip vector, written and published as ``clustered_data``."""
     run = new_run_folder(spark, "cluster_trips")
     _, labels = segments.cluster_vectors(trip_vectors(spark, folder), 5)
     sink_parquet(labels, f"{run}/clustered_data")
-    return spark.read.parquet(f"{run}/clustered_data")
+    table = spark.read.parquet(f"{run}/clustered_data")
+    lake.Warehouse(folder=f"{run}/warehouse").publish(table, "clustered_data")
+    return table
 
 
 def score_k_range(spark: SparkSession, folder: str) -> DataFrame:
-    """k from 2 to 10 scored on a 0.1% sample of the trip vectors."""
-    return segments.score_k_range(trip_vectors(spark, folder), 2, 10, 0.001)
+    """k from 2 to 10 scored on a 0.1% sample of the trip vectors, written and published once as ``k_score``."""
+    run = new_run_folder(spark, "score_k_range")
+    sink_parquet(segments.score_k_range(trip_vectors(spark, folder), 2, 10, 0.001), f"{run}/k-scores")
+    table = spark.read.parquet(f"{run}/k-scores")
+    lake.Warehouse(folder=f"{run}/warehouse").publish(table, "k_score")
+    return table
 
 
 def score_k_full(spark: SparkSession, folder: str) -> DataFrame:

@@ -174,3 +174,12 @@ def scan_monthly_dataset(
         for m in months
     ]
     return scan_monthly_files(spark, files)
+
+
+def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Headerless ``word<TAB>count`` lines back as ``word, count`` (split at the first tab)."""
+    lines = spark.read.text(path)
+    return lines.select(
+        F.substring_index(F.col("value"), "\t", 1).alias("word"),
+        F.substring(F.col("value"), F.instr(F.col("value"), "\t") + 1, 1 << 30).cast("long").alias("count"),
+    )
