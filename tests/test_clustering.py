@@ -82,3 +82,9 @@ def test_wcss_for_given_centers_matches_numpy(spark, sf001):
     c = np.array(catalog.GIVEN_CENTERS)
     want = ((x[:, None, :] - c[None]) ** 2).sum(axis=2).min(axis=1).sum()
     assert row["rows"] == len(x) and abs(row["wcss"] - want) < 1e-6 * want
+
+
+def test_assemble_vector_keeps_column_order(spark):
+    df = spark.createDataFrame([(1.0, 2, 3.5)], "a double, b bigint, c double")
+    v = clustering.assemble_vector(df, ["c", "a", "b"]).first().vector
+    assert list(v) == [3.5, 1.0, 2.0]

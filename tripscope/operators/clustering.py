@@ -23,6 +23,17 @@ from pyspark.sql import functions as F
 DEFAULT_SEED = 42
 
 
+def assemble_vector(df: DataFrame, cols: Sequence[str], out: str = "vector") -> DataFrame:
+    """Pack ordered numeric columns into an MLlib vector column (a null is an error).
+
+    For MLlib estimators that want a ``VectorUDT`` input; the jobs here keep
+    features as ``array<double>`` and convert only at the MLlib boundary.
+    """
+    from pyspark.ml.feature import VectorAssembler
+
+    return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="error").transform(df)
+
+
 def squared_distance(x: Column, center: Sequence[float]) -> Column:
     """Squared Euclidean distance of array column ``x`` to a literal point."""
     acc = None
