@@ -155,6 +155,7 @@ def cluster_sample(trips: DataFrame, labels: DataFrame, n: int = 1000) -> DataFr
     The top-n is taken on the narrow ``id, cluster`` labels first; the
     survivors -- at most n per cluster, checked before broadcasting -- are
     then joined to the wide trip rows, which are therefore never shuffled.
+    ``trips`` must be a stored table: its ids are read on two branches.
     """
     kept = sampling.top_n_per_group(labels.select("id", "cluster"), "cluster", "id", n)
     joined = trips.join(sampling.broadcast_if_small(kept), "id")
