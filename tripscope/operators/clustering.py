@@ -131,6 +131,18 @@ def silhouette(df: DataFrame, col: str = "features", cluster: str = "cluster") -
     return float(scored.select(F.avg(s).alias("s")).first()["s"])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over at least the default parallelism before they are persisted.
+
+    Iterative fits scan the persisted rows once per iteration; a table stored
+    as one or two files would run every iteration in one or two tasks.  The
+    one-time shuffle is skipped when the input already has enough partitions,
+    as any large table does.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 @dataclass(frozen=True)
 class KMeansFit:
     """Centers renumbered in sorted order, and MLlib's training cost."""
@@ -147,15 +159,21 @@ def fit_kmeans(
     seed: int | None = DEFAULT_SEED,
     max_iter: int = 20,
     tol: float = 1e-4,
+    spread_input: bool = True,
 ) -> KMeansFit:
     """Euclidean k-means on an array column; centers sorted so labels are repeatable.
 
     The vectors are persisted (memory and disk) for the iterations and
-    released afterwards; a lost block is recomputed from lineage.
+    released afterwards; a lost block is recomputed from lineage.  With
+    ``spread_input`` a table of few partitions is first spread over the
+    default parallelism (a sample swept many times is left as it is).
     """
     if k < 2:
         raise ValueError("k-means needs k >= 2")
-    vectors = df.select(array_to_vector(F.col(col)).alias("v")).persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = df.select(array_to_vector(F.col(col)).alias("v"))
+    if spread_input:
+        vectors = spread(vectors)
+    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         km = KMeans(
             k=k,
@@ -203,7 +221,7 @@ def k_sweep(
             )
 
         def score(k: int) -> tuple[int, float, float]:
-            fit = fit_kmeans(rows, k, col, seed, max_iter, tol)
+            fit = fit_kmeans(rows, k, col, seed, max_iter, tol, spread_input=False)
             _, cost = wcss(rows, fit.centers, col)
             idx, _ = nearest_center(F.col(col), fit.centers)
             labelled = rows.select(col, idx.alias("cluster"))
