@@ -654,3 +654,17 @@ def stream_score_trips(spark: SparkSession, folder: str) -> DataFrame:
     raw = _stream_source(spark, folder, "yellow_trips_drift")
     streaming.run_available(streaming.stream_score_trips(raw, kept, f"{run}/scored", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/scored")
+
+
+def zone_hour_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned trips per pickup zone and hour of day, with mean amount charged and duration.
+
+    One hash aggregation with partial counts per partition; a zone holding a
+    large share of trips costs one partial row per partition and hour.
+    """
+    trips = derived_trips(spark, folder)
+    return trips.groupBy("pu_location", "hour").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg("total_amount").alias("mean_total_amount"),
+        F.avg("duration").alias("mean_duration"),
+    )
