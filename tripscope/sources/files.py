@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,11 +86,14 @@ def month_file_name(dataset: str, year: int, month: int) -> str:
     return f"{dataset}{year:04d}-{month:02d}.parquet"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when no file is there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
+            return None
+        raise
 
 
 def scan_monthly_files(
@@ -106,11 +110,12 @@ def scan_monthly_files(
     frames: list[DataFrame] = []
     missing: list[str] = []
     for label, path in files:
-        if not _exists(spark, path):
+        found = _read_if_present(spark, path)
+        if found is None:
             log.warning("no raw trip file for %s at %s; skipped", label, path)
             missing.append(label)
             continue
-        frames.append(conform_raw_trips(spark.read.parquet(path)))
+        frames.append(conform_raw_trips(found))
     if not frames:
         raise FileNotFoundError(f"none of the requested months has a file: {missing}")
     out = frames[0]
