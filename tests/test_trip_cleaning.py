@@ -164,7 +164,13 @@ def test_ratio_guard(spark):
 
 
 def test_plan_has_no_python_and_pushes_filters(spark, sf001):
+    import contextlib
+    import io
+
     df = transform_trips(spark.read.parquet(f"{sf001}/yellow_trips.parquet"))
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    plan = buf.getvalue()
     assert "Python" not in plan and "Exchange" not in plan
     assert "PushedFilters: [IsNotNull(VendorID)" in plan
