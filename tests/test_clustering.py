@@ -88,3 +88,15 @@ def test_assemble_vector_keeps_column_order(spark):
     df = spark.createDataFrame([(1.0, 2, 3.5)], "a double, b bigint, c double")
     v = clustering.assemble_vector(df, ["c", "a", "b"]).first().vector
     assert list(v) == [3.5, 1.0, 2.0]
+
+
+def test_elbow_of_a_wcss_curve():
+    curve = [(2, 100.0), (3, 40.0), (4, 30.0), (5, 25.0), (6, 22.0), (7, 20.0)]
+    assert segments.elbow_k(curve) == 3
+    assert segments.elbow_k([(2, 10.0), (3, 9.0)]) == 2
+
+
+def test_choose_k_marks_one_elbow(spark, sf001):
+    rows = catalog.choose_k_elbow(spark, sf001).collect()
+    assert [r.k for r in sorted(rows, key=lambda r: r.k)] == list(range(2, 11))
+    assert sum(r.elbow for r in rows) == 1

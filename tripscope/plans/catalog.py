@@ -465,6 +465,11 @@ def score_k_full(spark: SparkSession, folder: str) -> DataFrame:
     return segments.score_k_all(trip_vectors(spark, folder), 2, 10)
 
 
+def choose_k_elbow(spark: SparkSession, folder: str) -> DataFrame:
+    """k from 2 to 10 scored on every trip vector, with the elbow of the WCSS curve marked."""
+    return segments.choose_k(trip_vectors(spark, folder), 2, 10)
+
+
 def cluster_raw_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Raw trips to a segment per trip: clean, standardize, reduce, k-means (k=5)."""
     run = new_run_folder(spark, "cluster_raw_trips")

@@ -137,6 +137,35 @@ def score_k_all(features: DataFrame, k_start: int = 2, k_end: int = 10, seed: in
     return features.sparkSession.createDataFrame(rows, "k bigint, wcss double, silhouette_score double")
 
 
+def elbow_k(curve: list[tuple[int, float]]) -> int:
+    """The k of a (k, wcss) curve lying farthest below the chord from its first to its last point.
+
+    WCSS falls as k grows; the elbow is where adding clusters stops paying
+    off.  Distances are measured on the curve scaled to the unit square.
+    """
+    pts = sorted(curve)
+    if len(pts) < 3:
+        return pts[0][0]
+    (k0, w0), (k1, w1) = pts[0], pts[-1]
+    span_w = (w0 - w1) or 1.0
+
+    def gap(k: int, w: float) -> float:
+        x = (k - k0) / (k1 - k0)
+        y = (w - w1) / span_w
+        return (1.0 - x) - y
+
+    return max(pts, key=lambda p: (gap(*p), -p[0]))[0]
+
+
+def choose_k(features: DataFrame, k_start: int = 2, k_end: int = 10, seed: int = clustering.DEFAULT_SEED) -> DataFrame:
+    """The full-data k sweep with ``elbow`` marking the k chosen from the WCSS curve."""
+    rows = clustering.k_sweep(features, k_start, k_end, "features", seed)
+    best = elbow_k([(k, w) for k, w, _ in rows])
+    return features.sparkSession.createDataFrame(
+        [(k, w, sil, k == best) for k, w, sil in rows], "k bigint, wcss double, silhouette_score double, elbow boolean"
+    )
+
+
 def cluster_vectors(features: DataFrame, k: int = 5, seed: int = clustering.DEFAULT_SEED) -> tuple[np.ndarray, DataFrame]:
     """Fit k-means on all rows; return the centers and ``id, cluster`` labels."""
     fit = clustering.fit_kmeans(features, k, "features", seed)
