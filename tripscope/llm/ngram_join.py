@@ -107,8 +107,32 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return counted.where(F.col("common") * 100 >= (F.col("a_size") + F.col("b_size") - F.col("common")) * percent).select("a", "b")
 
 
-def _near_sizes(a: Column, b: Column, percent: int) -> Column:
-    return (a * 100 >= b * percent) & (b * 100 >= a * percent)
+def _can_link(percent: int) -> Column:
+    """Whether the sets ``a`` and ``b`` can be similar enough if this n-gram is the first they share.
+
+    They then have in common at most what either has from it on; ``at`` counts
+    the n-grams before it.  A pair that links passes at its first shared n-gram.
+    """
+    after = F.least(F.col("a_size") - F.col("a_at"), F.col("b_size") - F.col("b_at"))
+    return after * (100 + percent) >= (F.col("a_size") + F.col("b_size")) * percent
+
+
+def _side(columns: DataFrame, side: str) -> DataFrame:
+    return columns.select("gram", *[F.col(c).alias(f"{side}_{c}") for c in ("size", "at", "component")], F.col("doc_id").alias(side))
+
+
+def pairs_across(columns: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of holders of an n-gram that are in different components and can still link.
+
+    ``columns`` has the component of each holder and the ``main`` one of the
+    n-gram; only holders outside it are matched with all others.
+    """
+    few = _side(columns.where("component <> main"), "a")
+    return (
+        few.join(_side(columns, "b"), "gram")
+        .where((F.col("a_component") != F.col("b_component")) & _can_link(percent))
+        .select("a", "b")
+    )
 
 
 def similar_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -130,43 +154,30 @@ def similar_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFr
     classes = saved(able.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("doc_id")), "ngram-classes")
     single = saved(able.join(classes, ["set_key", "n_shingles", "doc_id"], "left_semi"), "ngram-class-sets")
     columns = single.select(
-        "doc_id", "n_shingles", F.posexplode("first").alias("at", "gram"), "first_at"
+        "doc_id", F.col("n_shingles").alias("size"), "first_at", F.posexplode("first").alias("at", "gram")
     ).withColumn("at", F.col("at") + F.col("first_at"))
 
-    # Tie the holders of an n-gram to the one that has the fewest n-grams of its own before it.
-    middle = columns.groupBy("gram").agg(
-        F.min(F.struct("at", "doc_id", "n_shingles")).alias("middle"), F.count("*").alias("holders")
+    # Tie the holders of an n-gram to the one that has the fewest n-grams before it.
+    middle = columns.groupBy("gram").agg(F.min(F.struct("at", "doc_id", "size")).alias("b"), F.count("*").alias("holders"))
+    middle = middle.where("holders > 1").select(
+        "gram", F.col("b.doc_id").alias("b"), *[F.col(f"b.{c}").alias(f"b_{c}") for c in ("size", "at")]
     )
-    middle = saved(middle.where("holders > 1").select("gram", "middle.doc_id", "middle.n_shingles").toDF("gram", "middle", "middle_size"), "ngram-middles")
-    tied = columns.join(middle, "gram").where(
-        (F.col("doc_id") != F.col("middle")) & _near_sizes(F.col("n_shingles"), F.col("middle_size"), percent)
-    )
-    links = saved(_linked(tied.select(F.col("doc_id").alias("a"), F.col("middle").alias("b")), single, percent), "ngram-links")
+    middle = saved(middle, "ngram-middles")
+    tied = _side(columns.withColumn("component", F.lit(0)), "a").join(middle, "gram").where((F.col("a") != F.col("b")) & _can_link(percent))
+    links = saved(_linked(tied.select("a", "b"), single, percent), "ngram-links")
     component = connected_components(links)
 
     # Multiply what is left: columns whose holders are still in different components.
-    known = columns.join(middle.select("gram", "middle"), "gram").join(component.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    known = known.select("gram", "doc_id", "n_shingles", "at", "middle", F.coalesce("component", "doc_id").alias("component"))
+    known = columns.join(middle.select("gram", F.col("b").alias("middle")), "gram")
+    known = known.join(component.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    known = known.withColumn("component", F.coalesce("component", "doc_id"))
     apart = known.groupBy("gram").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
         F.max(F.when(F.col("doc_id") == F.col("middle"), F.col("component"))).alias("main"),
-    ).where("low <> high").select("gram", "main")
-    open_columns = saved(known.drop("middle").join(apart, "gram"), "ngram-open-columns")
-    few = open_columns.where("component <> main").select(
-        "gram", F.col("doc_id").alias("a"), F.col("n_shingles").alias("a_size"), F.col("at").alias("a_at"), F.col("component").alias("a_component")
-    )
-    every = open_columns.select(
-        "gram", F.col("doc_id").alias("b"), F.col("n_shingles").alias("b_size"), F.col("at").alias("b_at"), F.col("component").alias("b_component")
-    )
-    reach = F.least(F.col("a_size") - F.col("a_at"), F.col("b_size") - F.col("b_at"))
-    across = few.join(every, "gram").where(
-        (F.col("a_component") != F.col("b_component")) & _near_sizes(F.col("a_size"), F.col("b_size"), percent)
     )
-    # The first column that a pair shares bounds the overlap: it and what stands after it in either set.
-    pairs = across.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(
-        F.max(reach).alias("most"), F.max(F.col("a_size") + F.col("b_size")).alias("sizes")
-    ).where(F.col("most") * (100 + percent) >= F.col("sizes") * percent)
-    more = saved(_linked(pairs, single, percent), "ngram-more-links")
+    open_columns = saved(known.drop("middle").join(apart.where("low <> high").select("gram", "main"), "gram"), "ngram-open-columns")
+    more = saved(_linked(pairs_across(open_columns, percent), single, percent), "ngram-more-links")
     component = connected_components(links.union(more))
 
     joined_class = able.select("doc_id", "set_key", "n_shingles").join(
