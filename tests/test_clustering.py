@@ -100,3 +100,11 @@ def test_choose_k_marks_one_elbow(spark, sf001):
     rows = catalog.choose_k_elbow(spark, sf001).collect()
     assert [r.k for r in sorted(rows, key=lambda r: r.k)] == list(range(2, 11))
     assert sum(r.elbow for r in rows) == 1
+
+
+def test_centers_do_not_depend_on_how_the_input_is_stored(spark):
+    rng = np.random.default_rng(8)
+    rows = [(rng.normal(c, 1.0, 3).tolist(),) for c in (0, 6, 12) for _ in range(200)]
+    df = spark.createDataFrame(rows, "features array<double>")
+    one, many = clustering.fit_kmeans(df.coalesce(1), 4), clustering.fit_kmeans(df.repartition(16), 4)
+    assert np.allclose(one.centers, many.centers)

@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripscope.plans import catalog, lake, segments
+from tripscope.plans import trips as trips_plan
 from tripscope.schema import RAW_TRIP_SCHEMA, TRIP_COLUMNS
 from tripscope.sources import files, sinks
+from tripscope.streaming import jobs as streaming
 
 
 def raw_month(spark, month: int, n: int = 3):
@@ -129,3 +131,28 @@ def test_publish_to_a_warehouse_folder(spark, tmp_path):
     out = lake.publish_tables(spark, {"k_score": spark.range(3), "cluster": spark.range(1)}, wh)
     assert sorted((r.table_name, r.rows) for r in out.collect()) == [("cluster", 1), ("k_score", 3)]
     assert spark.read.parquet(str(tmp_path / "wh" / "k_score")).count() == 3
+
+
+def test_months_and_streams_append_to_a_table_written_whole(spark, tmp_path):
+    table = str(tmp_path / "trips")
+    first = trips_plan.write_trip_table(spark, raw_month(spark, 7), table)
+    ids = {r.id for r in first.collect()}
+    lake.append_trip_month(spark, raw_month(spark, 8, 2), table, "2023-08")
+    raw_month(spark, 9, 3).write.parquet(str(tmp_path / "in"))
+    stream = streaming.read_stream(spark, str(tmp_path / "in"))
+    streaming.run_available(streaming.stream_transform_trips(stream, table, str(tmp_path / "checkpoint")))
+    found = trips_plan.read_trip_table(spark, table)
+    assert found.count() == len(ids) + 5 and ids <= {r.id for r in found.collect()}
+
+
+@pytest.mark.parametrize("name", ["ingest_to_lake", "stream_word_count", "stream_transform_trips"])
+def test_tables_stored_as_folders_are_read(spark, sf0001, tmp_path, name):
+    for table in ("yellow_trips", "book_lines"):
+        spark.read.parquet(f"{sf0001}/{table}.parquet").repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    job = getattr(catalog, name)
+    assert job(spark, str(tmp_path)).count() == job(spark, sf0001).count()
+
+
+def test_word_with_a_carriage_return_survives(spark, tmp_path):
+    (tmp_path / "part").write_bytes(b"a\rb\t3\nc\t4\n")
+    assert {tuple(r) for r in files.read_word_counts(spark, str(tmp_path)).collect()} == {("a\rb", 3), ("c", 4)}

@@ -131,16 +131,19 @@ def silhouette(df: DataFrame, col: str = "features", cluster: str = "cluster") -
     return float(scored.select(F.avg(s).alias("s")).first()["s"])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over at least the default parallelism before they are persisted.
+def fit_partitions(df: DataFrame) -> int:
+    """Partitions of the rows a fit works on: the session's number of shuffle partitions."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    Iterative fits scan the persisted rows once per iteration; a table stored
-    as one or two files would run every iteration in one or two tasks.  The
-    one-time shuffle is skipped when the input already has enough partitions,
-    as any large table does.
+
+def prepared(df: DataFrame, col: str = "features", partitions: int | None = None) -> DataFrame:
+    """``col`` and its MLlib vector ``v``, dealt by a hash of the values and sorted.
+
+    MLlib draws its starting centers by partition and position, so rows placed
+    by their values alone give the same centers however the input is stored.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    rows = df.select(F.col(col), array_to_vector(F.col(col)).alias("v"))
+    return rows.repartition(partitions or fit_partitions(df), F.col(col)).sortWithinPartitions(col)
 
 
 @dataclass(frozen=True)
@@ -159,42 +162,44 @@ def fit_kmeans(
     seed: int | None = DEFAULT_SEED,
     max_iter: int = 20,
     tol: float = 1e-4,
-    spread_input: bool = True,
 ) -> KMeansFit:
     """Euclidean k-means on an array column; centers sorted so labels are repeatable.
 
     The vectors are persisted (memory and disk) for the iterations and
-    released afterwards; a lost block is recomputed from lineage.  With
-    ``spread_input`` a table of few partitions is first spread over the
-    default parallelism (a sample swept many times is left as it is).
+    released afterwards; a lost block is recomputed from lineage.
     """
-    if k < 2:
-        raise ValueError("k-means needs k >= 2")
-    vectors = df.select(array_to_vector(F.col(col)).alias("v"))
-    if spread_input:
-        vectors = spread(vectors)
-    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = prepared(df, col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        km = KMeans(
-            k=k,
-            featuresCol="v",
-            predictionCol="p",
-            maxIter=max_iter,
-            tol=tol,
-            seed=DEFAULT_SEED if seed is None else seed,
-        )
-        model = km.fit(vectors)
-        centers = np.array([np.asarray(c, dtype=float) for c in model.clusterCenters()])
-        order = np.lexsort(centers.T[::-1])
-        summary = model.summary
-        return KMeansFit(centers[order], float(summary.trainingCost), int(summary.numIter))
+        return fit_prepared(rows, k, seed, max_iter, tol)
     finally:
-        vectors.unpersist()
+        rows.unpersist()
 
 
-def distinct_points_at_least(df: DataFrame, n: int, col: str = "features") -> bool:
-    """Whether ``col`` holds at least ``n`` distinct points (stops counting early)."""
-    return len(df.select(col).distinct().limit(n).collect()) >= n
+def fit_prepared(rows: DataFrame, k: int, seed: int | None = DEFAULT_SEED, max_iter: int = 20, tol: float = 1e-4) -> KMeansFit:
+    """k-means on rows from ``prepared`` that the caller has persisted."""
+    if k < 2:
+        raise ValueError("k-means needs k >= 2")
+    km = KMeans(
+        k=k,
+        featuresCol="v",
+        predictionCol="p",
+        maxIter=max_iter,
+        tol=tol,
+        seed=DEFAULT_SEED if seed is None else seed,
+    )
+    model = km.fit(rows)
+    centers = np.array([np.asarray(c, dtype=float) for c in model.clusterCenters()])
+    order = np.lexsort(centers.T[::-1])
+    return KMeansFit(centers[order], float(model.summary.trainingCost), int(model.summary.numIter))
+
+
+def distinct_points_at_least(rows: DataFrame, n: int, col: str = "features") -> bool:
+    """Whether ``col`` holds at least ``n`` distinct points.
+
+    Rows from ``prepared`` have equal points in one partition, so they are
+    counted without a shuffle and only until ``n`` are found.
+    """
+    return len(rows.select(col).distinct().limit(n).collect()) >= n
 
 
 def k_sweep(
@@ -206,13 +211,15 @@ def k_sweep(
     max_iter: int = 20,
     tol: float = 1e-4,
     parallelism: int = 4,
+    partitions: int | None = None,
 ) -> list[tuple[int, float, float]]:
     """(k, wcss, silhouette) for every k from ``k_start`` to ``k_end`` inclusive, on the same rows.
 
-    The rows are persisted once for all fits.  WCSS is recomputed on the
-    final centers; the silhouette uses the nearest-final-center labels.
+    All fits share one persisted copy of the rows, in ``partitions`` parts.
+    WCSS is recomputed on the final centers; the silhouette uses the
+    nearest-final-center labels.
     """
-    rows = df.select(col).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = prepared(df, col, partitions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if not distinct_points_at_least(rows, k_end, col):
             raise ValueError(
@@ -221,7 +228,7 @@ def k_sweep(
             )
 
         def score(k: int) -> tuple[int, float, float]:
-            fit = fit_kmeans(rows, k, col, seed, max_iter, tol, spread_input=False)
+            fit = fit_prepared(rows, k, seed, max_iter, tol)
             _, cost = wcss(rows, fit.centers, col)
             idx, _ = nearest_center(F.col(col), fit.centers)
             labelled = rows.select(col, idx.alias("cluster"))

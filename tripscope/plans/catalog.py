@@ -490,7 +490,9 @@ def cluster_sample_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     sink_parquet(model.reduce(trips), f"{run}/pca_features")
     _, labels = segments.cluster_vectors(spark.read.parquet(f"{run}/pca_features"), 5)
     sink_parquet(labels, f"{run}/clustered_data")
-    return segments.cluster_sample(trips, spark.read.parquet(f"{run}/clustered_data"), 1000)
+    sample = segments.cluster_sample(trips, spark.read.parquet(f"{run}/clustered_data"), 1000)
+    lake.Warehouse(folder=f"{run}/warehouse").publish(sample, "cluster")
+    return spark.read.parquet(f"{run}/warehouse/cluster")
 
 
 def score_new_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -544,7 +546,8 @@ def check_raw_schema(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_to_lake(spark: SparkSession, folder: str) -> DataFrame:
     """The raw trip file landed in a fresh lake folder and read back."""
     run = new_run_folder(spark, "ingest_to_lake")
-    return lake.land_raw_files(spark, folder, f"{run}/raw-data", glob="yellow_trips.parquet")
+    files.ingest_to_lake(read_table(spark, folder, "yellow_trips"), f"{run}/raw-data")
+    return spark.read.parquet(f"{run}/raw-data")
 
 
 def append_trip_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -612,7 +615,9 @@ def approx_fare_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stream_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return streaming.read_stream(spark, folder, glob=f"{table}.parquet")
+    # a pattern, because a stream reads a single file only by one; it matches a folder of files as well
+    pattern = f"{table_path(folder, table)[:-1]}[t]"
+    return streaming.read_stream(spark, pattern, schema=read_table(spark, folder, table).schema)
 
 
 def stream_transform_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -620,7 +625,7 @@ def stream_transform_trips(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_folder(spark, "stream_transform_trips")
     raw = _stream_source(spark, folder, "yellow_trips")
     streaming.run_available(streaming.stream_transform_trips(raw, f"{run}/trips", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/trips")
+    return trip_jobs.read_trip_table(spark, f"{run}/trips")
 
 
 def stream_hourly_trip_counts(spark: SparkSession, folder: str) -> DataFrame:

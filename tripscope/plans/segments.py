@@ -9,6 +9,7 @@ in batch and streaming queries alike.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from tripscope.operators import clustering, decomposition, sampling, stats
 from tripscope.schema import CLUSTER_FEATURES, CORRELATION_FEATURES
 from tripscope.sources.sinks import sink_parquet
+from tripscope.sources.files import read_if_present
 
 
 @dataclass(frozen=True)
@@ -94,11 +96,10 @@ class SegmentModel:
             eig[r["component"] - 1] = r["eigenvalue"]
             if r["kept"]:
                 n = max(n, r["component"])
-        try:
-            cs = sorted(spark.read.parquet(f"{path}/centers").collect(), key=lambda r: r["cluster"])
-            centers = np.array([r["center"] for r in cs])
-        except Exception:
-            centers = None
+        stored = read_if_present(spark, f"{path}/centers")
+        centers = None
+        if stored is not None:
+            centers = np.array([r["center"] for r in sorted(stored.collect(), key=lambda r: r["cluster"])])
         return cls(moments, decomposition.PcaFit(features, comps, eig), n, centers)
 
 
@@ -128,12 +129,19 @@ def score_k_range(
     distinct points.  The WCSS is that of the sample and is not scaled up.
     """
     sample = sampling.bernoulli_sample(features, fraction, "id", seed)
-    return score_k_all(sample, k_start, k_end, seed)
+    partitions = math.ceil(clustering.fit_partitions(features) * min(1.0, fraction))
+    return score_k_all(sample, k_start, k_end, seed, partitions)
 
 
-def score_k_all(features: DataFrame, k_start: int = 2, k_end: int = 10, seed: int = clustering.DEFAULT_SEED) -> DataFrame:
+def score_k_all(
+    features: DataFrame,
+    k_start: int = 2,
+    k_end: int = 10,
+    seed: int = clustering.DEFAULT_SEED,
+    partitions: int | None = None,
+) -> DataFrame:
     """Elbow and silhouette table for k in [k_start, k_end] on every row given."""
-    rows = clustering.k_sweep(features, k_start, k_end, "features", seed)
+    rows = clustering.k_sweep(features, k_start, k_end, "features", seed, partitions=partitions)
     return features.sparkSession.createDataFrame(rows, "k bigint, wcss double, silhouette_score double")
 
 
@@ -182,12 +190,11 @@ def cluster_sample(trips: DataFrame, labels: DataFrame, n: int = 1000) -> DataFr
     """Up to ``n`` full trip rows per cluster, those with the smallest ids.
 
     The top-n is taken on the narrow ``id, cluster`` labels first; the
-    survivors -- at most n per cluster, checked before broadcasting -- are
-    then joined to the wide trip rows, which are therefore never shuffled.
+    survivors, at most n per cluster, are then joined to the wide trip rows.
     ``trips`` must be a stored table: its ids are read on two branches.
     """
     kept = sampling.top_n_per_group(labels.select("id", "cluster"), "cluster", "id", n)
-    joined = trips.join(sampling.broadcast_if_small(kept), "id")
+    joined = trips.join(kept, "id")
     return joined.select("id", *[c for c in trips.columns if c != "id"], "cluster")
 
 

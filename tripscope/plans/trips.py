@@ -5,12 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripscope.operators.cleaning import clean_trips, quarantine_trips
 from tripscope.operators.features import derive_trip_columns
+from tripscope.schema import TRIP_COLUMNS
 from tripscope.sources.files import conform_raw_trips
 from tripscope.sources.sinks import sink_parquet
 
+BATCH = "batch"
+FIRST_BATCH = "first"
+
 
 def transform_trips(raw: DataFrame, key_cols: Sequence[str] | None = None) -> DataFrame:
     """Clean raw trips and derive the trip table; lazy, a single narrow stage.
@@ -21,6 +26,23 @@ def transform_trips(raw: DataFrame, key_cols: Sequence[str] | None = None) -> Da
     return derive_trip_columns(clean_trips(conform_raw_trips(raw)), key_cols)
 
 
+def write_batch(rows: DataFrame, table: str, batch: str, replace_table: bool = False) -> None:
+    """Write ``rows`` as batch ``batch`` of the trip table at ``table``.
+
+    Every writer uses this layout, a folder for each batch, so all see each
+    other's rows.  Only the same batch is replaced, or with ``replace_table``
+    the whole table.
+    """
+    mode = "static" if replace_table else "dynamic"
+    labelled = rows.withColumn(BATCH, F.lit(batch))
+    labelled.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(BATCH).parquet(table)
+
+
+def read_trip_table(spark: SparkSession, table: str) -> DataFrame:
+    """All batches of the trip table, without the batch column."""
+    return spark.read.parquet(table).select(*TRIP_COLUMNS)
+
+
 def write_trip_table(
     spark: SparkSession,
     raw: DataFrame,
@@ -33,7 +55,7 @@ def write_trip_table(
     Reading back pins the random ids: every later step sees the stored ones.
     Rejected rows, when asked for, are written beside it and never reach it.
     """
-    sink_parquet(transform_trips(raw, key_cols), path)
+    write_batch(transform_trips(raw, key_cols), path, FIRST_BATCH, replace_table=True)
     if quarantine_path:
         sink_parquet(quarantine_trips(conform_raw_trips(raw)), quarantine_path)
-    return spark.read.parquet(path)
+    return read_trip_table(spark, path)

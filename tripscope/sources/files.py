@@ -86,7 +86,7 @@ def month_file_name(dataset: str, year: int, month: int) -> str:
     return f"{dataset}{year:04d}-{month:02d}.parquet"
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when no file is there."""
     try:
         return spark.read.parquet(path)
@@ -110,7 +110,7 @@ def scan_monthly_files(
     frames: list[DataFrame] = []
     missing: list[str] = []
     for label, path in files:
-        found = _read_if_present(spark, path)
+        found = read_if_present(spark, path)
         if found is None:
             log.warning("no raw trip file for %s at %s; skipped", label, path)
             missing.append(label)
@@ -183,7 +183,7 @@ def scan_monthly_dataset(
 
 def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
     """Headerless ``word<TAB>count`` lines back as ``word, count`` (split at the first tab)."""
-    lines = spark.read.text(path)
+    lines = spark.read.option("lineSep", "\n").text(path)
     return lines.select(
         F.substring_index(F.col("value"), "\t", 1).alias("word"),
         F.substring(F.col("value"), F.instr(F.col("value"), "\t") + 1, 1 << 30).cast("long").alias("count"),

@@ -9,7 +9,7 @@ from tripscope.operators.cleaning import clean_trips
 from tripscope.operators.quality import hourly_counts
 from tripscope.operators.text import count_tokens, filter_min_count, merge_counts, parse_count_lines, words
 from tripscope.plans.segments import SegmentModel
-from tripscope.plans.trips import transform_trips
+from tripscope.plans.trips import transform_trips, write_batch
 from tripscope.sources.files import conform_raw_trips
 
 
@@ -18,7 +18,7 @@ def read_stream(
     folder: str,
     glob: str | None = None,
     schema=None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Parquet files arriving in ``folder`` as a stream, oldest first.
 
@@ -41,19 +41,19 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
     return query
 
 
-def stream_transform_trips(raw: DataFrame, table: str, checkpoint: str) -> DataStreamWriter:
+def stream_transform_trips(raw: DataFrame, table: str, checkpoint: str, label: str = "stream") -> DataStreamWriter:
     """Clean and derive each arriving raw trip and append it to the trip table.
 
-    Each row is handled on its own, so no state is kept; the file sink and the
-    checkpoint together commit every batch exactly once.
+    Each row is handled on its own, so no state is kept.  A micro-batch becomes
+    a batch of the table, named by ``label`` and its number, so one that runs
+    again after a failure replaces itself; streams that share a table need
+    labels of their own.
     """
-    return (
-        transform_trips(raw)
-        .writeStream.format("parquet")
-        .option("path", table)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+
+    def append(rows: DataFrame, number: int) -> None:
+        write_batch(rows, table, f"{label}-{number}")
+
+    return transform_trips(raw).writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
 
 
 def _overwrite_each_batch(path: str, min_count: int | None = None):
