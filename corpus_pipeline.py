@@ -47,10 +47,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    tokenizer = tokenizer_file()
-    coded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), tokenizer)
+    coded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), tokenizer_file(), decoded=True)
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return bpe.decode(coded, tokenizer).select(
+    return coded.select(
         "doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"), same.alias("decodes")
     )
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 GAP = regex.compile(r"(?<=\S)\s")
 CHUNK_CHARS = 1 << 16
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 ID_BITS = 24
 NO_MERGE = 1 << 62
 _loaded: dict[str, Bpe] = {}
@@ -163,32 +163,29 @@ def loaded(definition: str) -> Bpe:
     return _loaded[definition]
 
 
-def _encoder(definition):
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = loaded(definition.value)
-        for batch in batches:
-            for begin in range(0, batch.num_rows, 500):
-                part = batch.slice(begin, 500)
-                packed = [bpe.encode(t or "") for t in part.column(part.schema.get_field_index("text")).to_pylist()]
-                ends = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
-                values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(packed))])
-                ids = pa.ListArray.from_arrays(pa.array(ends), values)
-                yield pa.RecordBatch.from_arrays([*part.columns, ids], names=[*part.schema.names, "token_ids"])
-
-    return encode
+def _id_lists(packed: list[bytes]) -> pa.Array:
+    ends = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
+    values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(packed))])
+    return pa.ListArray.from_arrays(pa.array(ends), values)
 
 
-def _decoder(definition):
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _coder(definition, encodes: bool, decodes: bool):
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = loaded(definition.value)
         for batch in batches:
             for begin in range(0, batch.num_rows, 500):
                 part = batch.slice(begin, 500)
-                ids = part.column(part.schema.get_field_index("token_ids"))
-                texts = pa.array([bpe.decode(i.values.to_numpy().tolist() if i.is_valid else []) for i in ids], pa.string())
-                yield pa.RecordBatch.from_arrays([*part.columns, texts], names=[*part.schema.names, "decoded"])
+                names, columns = list(part.schema.names), list(part.columns)
+                if encodes:
+                    columns.append(_id_lists([bpe.encode(t or "") for t in columns[names.index("text")].to_pylist()]))
+                    names.append("token_ids")
+                if decodes:
+                    ids = columns[names.index("token_ids")]
+                    columns.append(pa.array([bpe.decode(i.values.to_numpy().tolist() if i.is_valid else []) for i in ids], pa.string()))
+                    names.append("decoded")
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return decode
+    return code
 
 
 def _definition(df: DataFrame, tokenizer: str):
@@ -197,27 +194,30 @@ def _definition(df: DataFrame, tokenizer: str):
         return df.sparkSession.sparkContext.broadcast(f.read())
 
 
-def encode(df: DataFrame, tokenizer: str) -> DataFrame:
+def encode(df: DataFrame, tokenizer: str, decoded: bool = False) -> DataFrame:
     """``df`` (with ``text``) plus ``token_ids``; null and empty texts have no tokens.
 
-    ``tokenizer`` is the path of a byte-level BPE definition in JSON.  A column
-    of ``df`` named ``token_ids`` is replaced.
+    ``tokenizer`` is the path of a byte-level BPE definition in JSON.  With
+    ``decoded``, the same pass decodes the ids again into a column of that
+    name.  Columns of ``df`` with these names are replaced.
     """
-    df = df.drop("token_ids")
-    schema = df.select("*", F.array(F.lit(0)).alias("token_ids")).schema
-    return df.mapInArrow(_encoder(_definition(df, tokenizer)), schema)
+    df = df.drop("token_ids", "decoded")
+    more = [F.array(F.lit(0)).alias("token_ids"), *[F.lit("").alias("decoded")] * decoded]
+    return df.mapInArrow(_coder(_definition(df, tokenizer), True, decoded), df.select("*", *more).schema)
 
 
 def decode(df: DataFrame, tokenizer: str) -> DataFrame:
     """``df`` (with ``token_ids``) plus ``decoded``, the text of the ids; null ids give the empty text."""
     df = df.drop("decoded")
-    schema = df.select("*", F.lit("").alias("decoded")).schema
-    return df.mapInArrow(_decoder(_definition(df, tokenizer)), schema)
+    return df.mapInArrow(_coder(_definition(df, tokenizer), False, True), df.select("*", F.lit("").alias("decoded")).schema)
 
 
 def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Token count, digest of the token ids and digest of the decoded text of every document."""
-    coded = encode(docs.select("doc_id", "text"), tokenizer).drop("text")
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    digests = coded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"))
-    return decode(digests, tokenizer).select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("decoded"), 256).alias("decoded_sha256"))
+    return encode(docs.select("doc_id", "text"), tokenizer, decoded=True).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded"), 256).alias("decoded_sha256"),
+    )

@@ -19,15 +19,15 @@ from pyspark.sql import functions as F
 from tripscope.llm import words
 from tripscope.llm.tables import partitions
 
-FLUSH_ENTRIES = 2_000_000
+FLUSH_ENTRIES = 1_000_000
 LOW_BITS = 48
 PACKED = "block int, bucket int, docs binary, counts binary, low binary, high binary"
 ENTRIES = pa.schema([("bucket", pa.int32()), ("docs", pa.binary()), ("counts", pa.binary()), ("grams", pa.binary()), ("extra", pa.binary())])
 
 
 def block_bits(df: DataFrame) -> int:
-    """Bits that number the blocks: at least as many blocks as the session has shuffle partitions."""
-    return max(4, (partitions(df.sparkSession) - 1).bit_length())
+    """Bits that number the blocks: at least twice as many blocks as the session has shuffle partitions."""
+    return max(4, (2 * partitions(df.sparkSession) - 1).bit_length())
 
 
 def bucket_of(docs: np.ndarray, buckets: int) -> np.ndarray:
