@@ -28,7 +28,6 @@ CHUNK_CHARS = 1 << 16
 CACHED_WORDS = 250_000
 ID_BITS = 24
 NO_MERGE = 1 << 62
-_loaded: dict[str, Bpe] = {}
 
 
 def byte_letters() -> dict[str, int]:
@@ -155,14 +154,6 @@ class Bpe(dict):
         return "".join([*out, decoder.decode(b"", True)])
 
 
-def loaded(definition: str) -> Bpe:
-    """The vocabulary of a definition, built once in each Python worker."""
-    if definition not in _loaded:
-        _loaded.clear()
-        _loaded[definition] = Bpe(definition)
-    return _loaded[definition]
-
-
 def _id_lists(packed: list[bytes]) -> pa.Array:
     ends = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
     values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(packed))])
@@ -171,7 +162,7 @@ def _id_lists(packed: list[bytes]) -> pa.Array:
 
 def _coder(definition, encodes: bool, decodes: bool):
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = loaded(definition.value)
+        bpe = Bpe(definition.value)  # for this task only, so that an idle worker holds no words
         for batch in batches:
             for begin in range(0, batch.num_rows, 500):
                 part = batch.slice(begin, 500)

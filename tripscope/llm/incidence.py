@@ -100,6 +100,8 @@ def _packer(n: int, lower: bool, whole_short: bool, bits: int, buckets: int, siz
                     ids, sets, held = [], [], 0
         if ids:
             yield flush(ids, sets)
+        del ids, sets
+        pa.default_memory_pool().release_unused()  # the worker lives on
 
     return pack
 
