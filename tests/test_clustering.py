@@ -108,3 +108,13 @@ def test_centers_do_not_depend_on_how_the_input_is_stored(spark):
     df = spark.createDataFrame(rows, "features array<double>")
     one, many = clustering.fit_kmeans(df.coalesce(1), 4), clustering.fit_kmeans(df.repartition(16), 4)
     assert np.allclose(one.centers, many.centers)
+
+
+def test_label_agreement_counts_pairs_and_is_one_for_clear_clusters(spark):
+    points = [(i, [float(100 * (i % 3)), float(i % 2)]) for i in range(60)]
+    rows = clustering.label_agreement(spark.createDataFrame(points, "id int, features array<double>"), 3, (1, 2), (2, 4))
+    assert [r[:4] for r in rows][0] == (1, 2, 1, 4) and len(rows) == 6
+    for *_, in_a, in_b, in_both, index in rows:
+        assert in_both <= min(in_a, in_b) and index <= 1.0
+        if in_a == in_b == in_both:
+            assert index == 1.0

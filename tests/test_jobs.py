@@ -27,3 +27,13 @@ def test_segment_trips_publishes_consistent_tables(spark, sf001, tmp_path):
     assert rejected + cleaned == raw.count()
     features = spark.read.parquet(f"{run}/experiment/pca-data")
     assert features.select(F.size("features").alias("n")).distinct().count() == 1
+
+
+def test_a_new_month_refreshes_every_dataset_in_place(spark, sf0001):
+    rows = {r.dataset: (r.rows_before, r.rows_after) for r in catalog.monthly_refresh(spark, sf0001).collect()}
+    earlier, new = (catalog.read_table(spark, sf0001, t).count() for t in ("yellow_trips", "yellow_trips_drift"))
+    assert rows["raw_data"] == (earlier, earlier + new)
+    trips = catalog.derived_trips(spark, sf0001).count()
+    both = (trips, trips + catalog.new_month_trips(spark, sf0001).count())
+    assert rows["transformed_data"] == rows["pca_data"] == rows["clustered_data"] == both
+    assert rows["pca_variance"] == (10, 10) and rows["correlation"] == (324, 324) and rows["k_score"] == (9, 9)

@@ -107,3 +107,13 @@ def test_incremental_adds_new_lines_to_old_counts(spark):
     old = spark.createDataFrame([("alpha\t1",), ("gamma\t5",)], "value string")
     got = [(r.word, r["count"]) for r in incremental_word_count(lines, old).collect()]
     assert got == [("alpha", 2), ("gamma", 5)]
+
+
+def test_words_of_text_files_only(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("Apple pear\nfig")
+    (tmp_path / "b.txt").write_text("apple, FIG\n")
+    (tmp_path / "empty.txt").write_text("")
+    (tmp_path / "c.csv").write_text("pear pear\n")
+    from tripscope.plans.words import count_text_files
+
+    assert [tuple(r) for r in count_text_files(spark, str(tmp_path)).collect()] == [("apple", 2), ("fig", 2)]

@@ -9,9 +9,11 @@ numbers.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 from pyspark import StorageLevel
@@ -193,6 +195,40 @@ def fit_prepared(rows: DataFrame, k: int, seed: int | None = DEFAULT_SEED, max_i
     return KMeansFit(centers[order], float(model.summary.trainingCost), int(model.summary.numIter))
 
 
+def label_agreement(df: DataFrame, k: int, seeds: Sequence[int], partitions: Sequence[int], col: str = "features") -> list[tuple]:
+    """How far k-means labels agree between runs with other seeds and partitionings.
+
+    One tuple for each pair of runs: seed and partitions of both, the pairs of
+    rows that share a cluster in the first, in the second and in both, and the
+    adjusted Rand index.  Rows are counted by their labels in all runs at once;
+    the driver gets that table of at most ``k ** runs`` counts.
+    """
+    fits = {}
+    for parts in partitions:
+        rows = prepared(df, col, parts).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            fits |= {(seed, parts): fit_prepared(rows, k, seed) for seed in seeds}
+        finally:
+            rows.unpersist()
+    runs = sorted(fits)
+    labels = [nearest_center(F.col(col), fits[run].centers)[0].alias(f"run{i}") for i, run in enumerate(runs)]
+    table = df.select(*labels).groupBy(*[f"run{i}" for i in range(len(runs))]).count().collect()
+
+    def together(*at: int) -> int:
+        sizes = Counter()
+        for row in table:
+            sizes[tuple(row[i] for i in at)] += row["count"]
+        return sum(n * (n - 1) // 2 for n in sizes.values())
+
+    every, out = together(), []
+    for a, b in combinations(range(len(runs)), 2):
+        in_a, in_b, in_both = together(a), together(b), together(a, b)
+        expected = in_a * in_b / every if every else 0.0
+        room = (in_a + in_b) / 2 - expected
+        out.append((*runs[a], *runs[b], in_a, in_b, in_both, (in_both - expected) / room if room else 1.0))
+    return out
+
+
 def distinct_points_at_least(rows: DataFrame, n: int, col: str = "features") -> bool:
     """Whether ``col`` holds at least ``n`` distinct points.
 

@@ -2,11 +2,8 @@
 
 * Distinct words: HyperLogLog++ (``approx_count_distinct``); registers merge
   the same way whatever the partitioning.
-* Heavy hitters: a Misra-Gries summary of at most ``capacity`` counters per
-  partition, built batch by batch, then merged in Spark.  Every subtraction
-  of the (capacity+1)-th largest counter removes at least capacity+1 times
-  that much mass, so the total subtracted ``D`` is at most N/(capacity+1);
-  ``counter + D`` never undercounts and overcounts by at most ``D``.
+* Heavy hitters: Spark's frequent-items sketch (``approx_top_k``) with at most
+  ``capacity`` counters; it never undercounts.
 * Word frequencies: a count-min sketch of ``depth`` rows and ``width``
   columns, built by aggregating hashed cells; it has a fixed size, so it is
   broadcast to look up every distinct word.  Hashes do not depend on
@@ -18,7 +15,6 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,51 +24,15 @@ def approx_distinct(df: DataFrame, col: str, rsd: float = 0.01) -> DataFrame:
     return df.agg(F.approx_count_distinct(col, rsd=rsd).cast("double").alias("distinct_words_estimate"))
 
 
-def _misra_gries(capacity: int, col: str):
-    def summarize(batches):
-        counters = pd.Series(dtype="int64")
-        removed = 0
-        for pdf in batches:
-            counters = counters.add(pdf[col].value_counts(), fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                kth = int(counters.nlargest(capacity + 1).iloc[-1])
-                counters = counters - kth
-                counters = counters[counters > 0]
-                removed += kth
-        yield pd.DataFrame(
-            {
-                "word": pd.Series(list(counters.index) + [None], dtype="object"),
-                "counter": pd.Series(list(counters.values) + [0], dtype="int64"),
-                "removed": pd.Series([0] * len(counters) + [removed], dtype="int64"),
-            }
-        )
-
-    return summarize
-
-
-def heavy_hitters(words: DataFrame, k: int = 100, capacity: int = 2000, col: str = "word") -> DataFrame:
-    """Up to ``k`` frequent words with ``count_estimate`` = counter + total subtracted.
+def heavy_hitters(words: DataFrame, k: int = 100, capacity: int = 10_000, col: str = "word") -> DataFrame:
+    """Up to ``k`` frequent words with ``count_estimate``, from one pass with at most ``capacity`` counters.
 
-    Per partition, words stream through a Misra-Gries summary of at most
-    ``capacity`` counters (memory bounded by capacity plus one batch).  The
-    partition summaries -- at most ``capacity`` rows each -- are summed per
-    word; the merge subtracts the (capacity+1)-th largest sum.  The estimate
-    is never below the true count and at most N/(capacity+1) above it.
+    Spark keeps a frequent-items sketch in each task and merges them.  An
+    estimate is never below the true count, and above it by less than 3.5 rows
+    in ``capacity``.
     """
-    parts = words.select(col).mapInPandas(_misra_gries(capacity, col), "word string, counter long, removed long")
-    parts = parts.persist()
-    try:
-        local_removed = parts.agg(F.coalesce(F.sum("removed"), F.lit(0))).first()[0]
-        merged = parts.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("counter").alias("counter"))
-        top = merged.orderBy(F.col("counter").desc()).limit(capacity + 1).collect()
-        merge_removed = int(top[capacity]["counter"]) if len(top) > capacity else 0
-        removed = int(local_removed) + merge_removed
-        kept = [(r["word"], int(r["counter"]) - merge_removed) for r in top if int(r["counter"]) > merge_removed]
-    finally:
-        parts.unpersist()
-    kept.sort(key=lambda t: (-t[1], t[0].encode("utf-8")))
-    rows = [(w, c + removed) for w, c in kept[:k]]
-    return words.sparkSession.createDataFrame(rows, "word string, count_estimate bigint")
+    found = words.where(F.col(col).isNotNull()).agg(F.expr(f"approx_top_k({col}, {k}, {capacity})").alias("found"))
+    return found.select(F.inline("found")).toDF("word", "count_estimate")
 
 
 def count_min_shape(epsilon: float, delta: float) -> tuple[int, int]:

@@ -1,45 +1,33 @@
-"""Moments and correlations of numeric features, from two cheap aggregation passes.
-
-Pass one finds each feature's mean (used as a shift) and its range; pass
-two sums shifted values and their pairwise products, optionally per group.
-Co-moments follow exactly for any shift, and shifting by the mean keeps
-them free of cancellation.  Plain sums compile to generated code, unlike
-many ``covar_samp`` buffers, so d = 18 features (171 pairs) cost two scans.
-A feature whose minimum equals its maximum is constant: deviation 0,
-correlation NaN.
+"""Moments and correlations of numeric features, from one scan.
+
+Every Spark task reduces its rows to a count, the means and a small matrix of
+co-moments (sums of products of deviations from the means), batch by batch in
+numpy.  Two such summaries merge exactly, so they are combined in two steps,
+optionally per group.  Deviations are taken from nearby means, which keeps the
+sums free of cancellation.  A feature whose minimum equals its maximum is
+constant: deviation 0, correlation NaN.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+MERGE_GROUPS = 64
+SUMMARY = "count bigint, mean array<double>, products array<double>, low array<double>, high array<double>"
 
 
 def _x(c: str) -> Column:
     return F.col(c).cast("double")
 
 
-def shifts(df: DataFrame, cols: Sequence[str]) -> list[float]:
-    """Pass one: the overall mean of each column (0 for an empty table)."""
-    row = df.agg(*[F.avg(_x(c)).alias(f"m{i}") for i, c in enumerate(cols)]).first()
-    return [float(row[f"m{i}"]) if row[f"m{i}"] is not None else 0.0 for i in range(len(cols))]
-
-
-def comoment_columns(cols: Sequence[str], shift: Sequence[float]) -> list[Column]:
-    """Pass two: count, shifted sums, pairwise shifted products and each column's range."""
-    d = [_x(c) - F.lit(s) for c, s in zip(cols, shift)]
-    out = [F.count(F.lit(1)).alias("_n")]
-    out += [F.sum(d[i]).alias(f"_a{i}") for i in range(len(cols))]
-    out += [F.sum(d[i] * d[j]).alias(f"_s{i}_{j}") for i in range(len(cols)) for j in range(i, len(cols))]
-    out += [F.min(_x(c)).alias(f"_lo{i}") for i, c in enumerate(cols)]
-    out += [F.max(_x(c)).alias(f"_hi{i}") for i, c in enumerate(cols)]
-    return out
-
-
 @dataclass(frozen=True)
 class Moments:
     """Driver-side moments of ``d`` features: small, model-sized arrays."""
@@ -50,34 +38,114 @@ class Moments:
     std: np.ndarray
     cov: np.ndarray
 
+    def of(self, features: Sequence[str]) -> Moments:
+        """The moments of some of the features."""
+        at = [self.features.index(f) for f in features]
+        return Moments(tuple(features), self.count, self.mean[at], self.std[at], self.cov[np.ix_(at, at)])
+
     def correlation_of_standardized(self) -> np.ndarray:
         """Covariance of the z-scores: correlations, with 0 rows for constant features."""
-        d = len(self.features)
-        out = np.zeros((d, d))
-        for i in range(d):
-            for j in range(d):
-                if self.std[i] > 0 and self.std[j] > 0:
-                    out[i, j] = 1.0 if i == j else self.cov[i, j] / (self.std[i] * self.std[j])
-        return out
+        r = np.nan_to_num(self.correlation(), nan=0.0)
+        np.fill_diagonal(r, np.where(self.std > 0, 1.0, 0.0))
+        return r
+
+    def correlation(self) -> np.ndarray:
+        """Pearson correlations: 1 on the diagonal, NaN where a feature is constant or has one row."""
+        with np.errstate(all="ignore"):
+            r = np.clip(self.cov / np.outer(self.std, self.std), -1.0, 1.0)
+        r[~(np.outer(self.std, self.std) > 0)] = np.nan
+        np.fill_diagonal(r, 1.0)
+        return r
+
+
+@dataclass
+class _Summary:
+    count: int
+    mean: np.ndarray
+    products: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def of_rows(cls, x: np.ndarray) -> _Summary:
+        mean = x.mean(axis=0)
+        return cls(len(x), mean, (x - mean).T @ (x - mean), x.min(axis=0), x.max(axis=0))
+
+    def merged(self, other: _Summary) -> _Summary:
+        count, apart = self.count + other.count, other.mean - self.mean
+        between = np.outer(apart, apart) * (self.count * other.count / count)
+        return _Summary(
+            count,
+            self.mean + apart * (other.count / count),
+            self.products + other.products + between,
+            np.minimum(self.low, other.low),
+            np.maximum(self.high, other.high),
+        )
+
+    def row(self) -> list:
+        return [self.count, self.mean, self.products.ravel(), self.low, self.high]
+
+    def moments(self, features: Sequence[str]) -> Moments:
+        d = len(features)
+        cov = self.products / (self.count - 1) if self.count > 1 else np.full((d, d), np.nan)
+        constant = self.low == self.high
+        if self.count > 1:
+            cov[constant, :] = cov[:, constant] = 0.0
+        return Moments(tuple(features), self.count, self.mean, np.sqrt(np.clip(np.diag(cov), 0.0, None)), cov)
+
+
+def _stored(rows: Iterable) -> Iterator[_Summary]:
+    for r in rows:
+        mean = np.array(r.mean_, dtype=float)
+        products = np.array(r.products, dtype=float).reshape(len(mean), len(mean))
+        yield _Summary(int(r.count_), mean, products, np.array(r.low, dtype=float), np.array(r.high, dtype=float))
+
+
+def _summaries(frame: pd.DataFrame) -> Iterator[_Summary]:
+    return _stored(frame.rename(columns={"count": "count_", "mean": "mean_"}).itertuples(index=False))
+
+
+def co_moments(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """One row per group with the count, means, co-moments and ranges of ``cols``; no row without input.
+
+    A null or NaN makes the moments of its column NaN.
+    """
+    cols, by = list(cols), list(by)
+    inner = [f"_by{i}" for i in range(len(by))]
+    keys = [T.StructField(k, df.schema[b].dataType) for k, b in zip(inner, by)]
+    schema = T.StructType(keys + T.StructType.fromDDL(SUMMARY).fields)
+    names = schema.names
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: dict[tuple, _Summary] = {}
+        for batch in batches:
+            groups = batch.groupby(inner, dropna=False) if inner else [((), batch)]
+            for key, rows in groups:
+                if len(rows):
+                    key = tuple(None if pd.isna(v) else v for v in key)
+                    new = _Summary.of_rows(rows.iloc[:, len(inner) :].to_numpy(dtype=float))
+                    found[key] = found[key].merged(new) if key in found else new
+        if found:
+            yield pd.DataFrame([[*key, *s.row()] for key, s in found.items()], columns=names)
+
+    def merge(frame: pd.DataFrame) -> pd.DataFrame:
+        whole = reduce(_Summary.merged, _summaries(frame))
+        return pd.DataFrame([[*frame.iloc[0][inner], *whole.row()]], columns=names)
+
+    rows = df.select(*[F.col(b).alias(k) for b, k in zip(by, inner)], *[_x(c).alias(f"_x{i}") for i, c in enumerate(cols)])
+    parts = rows.mapInPandas(summarize, schema).withColumn("_slot", F.spark_partition_id() % MERGE_GROUPS)
+    some = parts.groupBy(*inner, "_slot").applyInPandas(lambda f: merge(f.drop(columns="_slot")), schema)
+    whole = some.groupBy(*inner).applyInPandas(merge, schema)
+    return whole.withColumnsRenamed(dict(zip(inner, by)))
 
 
 def feature_moments(df: DataFrame, cols: Sequence[str]) -> Moments:
-    """Mean, sample deviation and sample covariance of ``cols`` (two scans)."""
-    shift = shifts(df, cols)
-    row = df.agg(*comoment_columns(cols, shift)).first()
-    d = len(cols)
-    n = int(row["_n"])
-    a = np.array([row[f"_a{i}"] or 0.0 for i in range(d)])
-    constant = [row[f"_lo{i}"] is None or row[f"_lo{i}"] == row[f"_hi{i}"] for i in range(d)]
-    cov = np.full((d, d), np.nan)
-    if n > 1:
-        for i in range(d):
-            for j in range(i, d):
-                v = 0.0 if (constant[i] or constant[j]) else (row[f"_s{i}_{j}"] - a[i] * a[j] / n) / (n - 1)
-                cov[i, j] = cov[j, i] = v
-    mean = np.array(shift) + (a / n if n else 0.0)
-    std = np.sqrt(np.clip(np.diag(cov), 0.0, None)) if n > 1 else np.full(d, np.nan)
-    return Moments(tuple(cols), n, mean, std, cov)
+    """Mean, sample deviation and sample covariance of ``cols`` (one scan)."""
+    found = list(_summaries(co_moments(df, cols).toPandas()))
+    if not found:
+        d = len(cols)
+        return Moments(tuple(cols), 0, np.zeros(d), np.full(d, np.nan), np.full((d, d), np.nan))
+    return found[0].moments(cols)
 
 
 def feature_statistics(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -106,9 +174,14 @@ def standardize(df: DataFrame, cols: Sequence[str], moments: Moments, out: str =
     return df.withColumn(out, F.array(*standardize_columns(cols, moments.mean, moments.std)))
 
 
-def _upper(i: int, j: int, d: int) -> int:
-    """0-based index of pair (i, j), i <= j, in row-major upper-triangle order."""
-    return i * d - i * (i - 1) // 2 + (j - i)
+def _cells(moments: Moments) -> list[tuple[str, str, float]]:
+    r = moments.correlation()
+    return [(a, b, float(r[i, j])) for i, a in enumerate(moments.features) for j, b in enumerate(moments.features)]
+
+
+def correlation_table(spark: SparkSession, moments: Moments) -> DataFrame:
+    """The correlations of fitted moments as ``v1, v2, correlation_score``."""
+    return spark.createDataFrame(_cells(moments), "v1 string, v2 string, correlation_score double")
 
 
 def correlation_long(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -116,47 +189,18 @@ def correlation_long(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ())
 
     Both triangles and the diagonal are emitted (d * d rows per group); the
     diagonal is always 1.0 and a pair with a constant feature (or a group of
-    one row) is NaN.  The matrix never leaves the executors: each group's
-    one-row aggregate is packed into small arrays and exploded into the
-    d * d cell indices, so one short expression computes every cell.
+    one row) is NaN.  With ``by``, the matrices stay on the executors.
     """
-    d = len(cols)
-    shift = shifts(df, cols)
-    exprs = comoment_columns(cols, shift)
-    agg = df.groupBy(*by).agg(*exprs) if by else df.agg(*exprs)
-    packed = agg.select(
-        *by,
-        F.col("_n").cast("double").alias("n"),
-        F.array(*[F.col(f"_a{i}") for i in range(d)]).alias("a"),
-        F.array(*[F.col(f"_s{i}_{j}") for i in range(d) for j in range(i, d)]).alias("s"),
-        F.array(*[(F.col(f"_lo{i}") < F.col(f"_hi{i}")) for i in range(d)]).alias("varies"),
-    )
-    names = F.array(*[F.lit(c) for c in cols])
-    k = F.col("k") - 1
-    cells = packed.select(*by, "n", "a", "s", "varies", F.explode(F.sequence(F.lit(1), F.lit(d * d))).alias("k")).select(
-        *by, "n", "a", "s", "varies", (F.floor(k / d) + 1).cast("int").alias("i"), (F.pmod(k, F.lit(d)) + 1).cast("int").alias("j")
-    )
-
-    def upper(x: Column, y: Column) -> Column:
-        lo, hi = F.least(x, y) - 1, F.greatest(x, y) - 1
-        return (lo * d - F.floor(lo * (lo - 1) / 2) + (hi - lo) + 1).cast("int")
-
-    ci, cj = F.col("i"), F.col("j")
-    cells = cells.select(
-        *by, "n", "a", "s", "varies", "i", "j", upper(ci, cj).alias("ij"), upper(ci, ci).alias("ii"), upper(cj, cj).alias("jj")
-    )
-    n = F.col("n")
-    a_i, a_j = F.element_at("a", ci), F.element_at("a", cj)
-
-    def cov(idx: Column, x: Column, y: Column) -> Column:
-        return (F.element_at("s", idx) - x * y / n) / (n - F.lit(1.0))
-
-    vii, vjj = cov(F.col("ii"), a_i, a_i), cov(F.col("jj"), a_j, a_j)
-    prod = vii * vjj
-    ok = (n > 1) & F.element_at("varies", ci) & F.element_at("varies", cj) & (prod > 0)
-    # Clamp inside the guarded branch: least/greatest skip nulls.
-    r = F.when(ok, F.least(F.greatest(cov(F.col("ij"), a_i, a_j) / F.sqrt(prod), F.lit(-1.0)), F.lit(1.0)))
-    score = F.when(ci == cj, F.lit(1.0)).otherwise(F.coalesce(r, F.lit(float("nan"))))
-    return cells.select(
-        *by, F.element_at(names, ci).alias("v1"), F.element_at(names, cj).alias("v2"), score.alias("correlation_score")
-    )
+    if not by:
+        return correlation_table(df.sparkSession, feature_moments(df, cols))
+    by, cols = list(by), list(cols)
+    keys = [T.StructField(b, df.schema[b].dataType) for b in by]
+    schema = T.StructType(keys + T.StructType.fromDDL("v1 string, v2 string, correlation_score double").fields)
+
+    def cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for key, found in zip(batch[by].itertuples(index=False), _summaries(batch.drop(columns=by))):
+                yield pd.DataFrame([(*key, *cell) for cell in _cells(found.moments(cols))], columns=schema.names)
+
+    table = co_moments(df, cols, by).mapInPandas(cells, schema)
+    return table.withColumn("correlation_score", F.coalesce("correlation_score", F.lit(float("nan"))))  # pandas has NaN for null

@@ -7,7 +7,7 @@ partition in the exchange, not one per occurrence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripscope.functions.text import count_text, normalize_token, split_tokens, words_of_line
@@ -46,6 +46,25 @@ def filter_min_count(counts: DataFrame, min_count: int = 2) -> DataFrame:
     return counts.where(F.col("count") >= F.lit(min_count))
 
 
+def keywords(word_rows: DataFrame, groups: DataFrame, by: str, n: int = 20) -> DataFrame:
+    """The ``n`` words of each group that most set it apart: ``by, rank, word, count, tfidf``.
+
+    ``tfidf`` is the count times the logarithm of all groups over those that
+    have the word, rounded to 6 decimals; ties go by word.  ``groups`` holds
+    every value of ``by``, so groups without words count too.  Words that all
+    groups have are left out.
+    """
+    counts = count_tokens(word_rows, (by,))
+    held = counts.groupBy("word").agg(F.count(F.lit(1)).alias("held"))
+    total = groups.agg(F.count_distinct(by)).scalar()
+    rare = held.withColumn("total", total).where(F.col("held") < F.col("total"))
+    scored = counts.join(rare, "word").withColumn(
+        "tfidf", F.round(F.col("count") * F.log(F.col("total") / F.col("held")), 6)
+    )
+    best = Window.partitionBy(by).orderBy(F.col("tfidf").desc(), "word")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(by, "rank", "word", "count", "tfidf")
+
+
 def sort_by_key(df: DataFrame, key: str = "word") -> DataFrame:
     """Ascending byte order of ``key`` (Spark's binary string collation)."""
     return df.orderBy(F.col(key).asc())

@@ -23,6 +23,7 @@ from tripscope.operators import (
     cleaning,
     clustering,
     decomposition,
+    drift,
     features,
     quality,
     sampling,
@@ -31,11 +32,11 @@ from tripscope.operators import (
     text,
 )
 from tripscope import streaming
-from tripscope.plans import lake, segments
+from tripscope.plans import corrections, lake, segments
 from tripscope.plans import trips as trip_jobs
 from tripscope.plans import words as word_jobs
 from tripscope.schema import CLUSTER_FEATURES, DROPOFF, PICKUP, RAW_TRIP_COLUMNS
-from tripscope.session import new_run_folder, table_path
+from tripscope.session import new_run_folder, published_root, table_path
 from tripscope.sources import files
 from tripscope.sources.files import conform_raw_trips
 from tripscope.sources.sinks import sink_parquet
@@ -46,6 +47,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def warehouse(spark: SparkSession) -> lake.Warehouse:
+    """The warehouse of the session; a table published again replaces the earlier one."""
+    return lake.Warehouse(folder=f"{published_root(spark)}/warehouse")
+
+
 def raw_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The raw trips of earlier months in the standard schema."""
     return conform_raw_trips(read_table(spark, folder, "yellow_trips"))
@@ -262,6 +268,12 @@ def incremental_word_count(spark: SparkSession, folder: str) -> DataFrame:
     return published_word_counts(spark, merged, "incremental_word_count")
 
 
+def book_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 words that most set each volume apart from the others."""
+    lines = book_lines(spark, folder)
+    return text.keywords(text.words(lines, keep=("book",)), lines, "book", 20)
+
+
 # ---------------------------------------------------------------- statistics and reduction
 
 # Five fixed centers in component space: the origin and +-5 on the first two axes.
@@ -298,7 +310,7 @@ def reduce_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     sink_parquet(model.reduce(trips), f"{run}/pca_features")
     variance = decomposition.variance_table(spark, model.pca)
     sink_parquet(variance, f"{run}/pca_variance")
-    lake.Warehouse(folder=f"{run}/warehouse").publish(spark.read.parquet(f"{run}/pca_variance"), "pca_variance")
+    warehouse(spark).publish(spark.read.parquet(f"{run}/pca_variance"), "pca_variance")
     return spark.read.parquet(f"{run}/pca_variance")
 
 
@@ -327,7 +339,7 @@ def correlation_map(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_folder(spark, "correlation_map")
     sink_parquet(segments.correlation_map(derived_trips(spark, folder)), f"{run}/correlation-map")
     table = spark.read.parquet(f"{run}/correlation-map")
-    lake.Warehouse(folder=f"{run}/warehouse").publish(table, "correlation")
+    warehouse(spark).publish(table, "correlation")
     return table
 
 
@@ -351,26 +363,43 @@ def project_new_month(spark: SparkSession, folder: str) -> DataFrame:
     """The new month reduced with the components fitted on earlier months; the model is kept."""
     run = new_run_folder(spark, "project_new_month")
     model = segments.fit_reduction(derived_trips(spark, folder))
-    model.save(spark, f"{run}/model")
-    kept = segments.SegmentModel.load(spark, f"{run}/model")
+    model.save(spark, f"{published_root(spark)}/model")
+    kept = segments.SegmentModel.load(spark, f"{published_root(spark)}/model")
     sink_parquet(kept.reduce(new_month_trips(spark, folder)), f"{run}/new_month_features")
     return spark.read.parquet(f"{run}/new_month_features")
 
 
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the new month's features are from those of earlier months, one row per feature."""
+    return drift.feature_drift(derived_trips(spark, folder), new_month_trips(spark, folder), CLUSTER_FEATURES)
+
+
+def unusual_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips whose combined features lie far from all others, with their distance."""
+    trips = trip_table(spark, folder, "unusual_trips")
+    return segments.unusual_trips(trips, segments.fit_reduction(trips))
+
+
 def cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Size and feature means per stand-in cluster (pickup zone mod 5)."""
     trips = derived_trips(spark, folder).withColumn("cluster", F.pmod(F.col("pu_location"), F.lit(5)))
     return segments.cluster_profiles(trips)
 
 
+def published_sample(spark: SparkSession, sample: DataFrame, run: str) -> DataFrame:
+    """``sample`` written under the run folder and published as ``cluster``."""
+    sink_parquet(sample, f"{run}/cluster")
+    table = spark.read.parquet(f"{run}/cluster")
+    warehouse(spark).publish(table, "cluster")
+    return table
+
+
 def cluster_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Up to 1000 trips per stand-in cluster (pickup zone mod 5), smallest ids, published as ``cluster``."""
     run = new_run_folder(spark, "cluster_sample")
     trips = trip_jobs.write_trip_table(spark, read_table(spark, folder, "yellow_trips"), f"{run}/trips")
     labels = trips.select("id", F.pmod(F.col("pu_location"), F.lit(5)).cast("int").alias("cluster"))
-    warehouse = lake.Warehouse(folder=f"{run}/warehouse")
-    warehouse.publish(segments.cluster_sample(trips, labels, 1000), "cluster")
-    return spark.read.parquet(f"{run}/warehouse/cluster")
+    return published_sample(spark, segments.cluster_sample(trips, labels, 1000), run)
 
 
 # ---------------------------------------------------------------- k-means on trip vectors
@@ -433,10 +462,10 @@ def kmeans_fit(spark: SparkSession, folder: str) -> DataFrame:
     centers = spark.createDataFrame(
         [(i, [float(v) for v in c]) for i, c in enumerate(fit.centers)], "cluster int, center array<double>"
     )
-    sink_parquet(centers, f"{run}/kmeans_centers")
+    sink_parquet(centers, f"{published_root(spark)}/kmeans_centers")
     idx, _ = clustering.nearest_center(F.col("features"), fit.centers)
     sizes = vecs.groupBy(idx.alias("cluster")).agg(F.count(F.lit(1)).alias("size"))
-    return spark.read.parquet(f"{run}/kmeans_centers").join(sizes, "cluster", "left").select(
+    return spark.read.parquet(f"{published_root(spark)}/kmeans_centers").join(sizes, "cluster", "left").select(
         "cluster", "center", F.coalesce(F.col("size"), F.lit(0)).cast("long").alias("size")
     )
 
@@ -447,7 +476,7 @@ def cluster_trips(spark: SparkSession, folder: str) -> DataFrame:
     _, labels = segments.cluster_vectors(trip_vectors(spark, folder), 5)
     sink_parquet(labels, f"{run}/clustered_data")
     table = spark.read.parquet(f"{run}/clustered_data")
-    lake.Warehouse(folder=f"{run}/warehouse").publish(table, "clustered_data")
+    warehouse(spark).publish(table, "clustered_data")
     return table
 
 
@@ -456,7 +485,7 @@ def score_k_range(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_folder(spark, "score_k_range")
     sink_parquet(segments.score_k_range(trip_vectors(spark, folder), 2, 10, 0.001), f"{run}/k-scores")
     table = spark.read.parquet(f"{run}/k-scores")
-    lake.Warehouse(folder=f"{run}/warehouse").publish(table, "k_score")
+    warehouse(spark).publish(table, "k_score")
     return table
 
 
@@ -470,6 +499,16 @@ def choose_k_elbow(spark: SparkSession, folder: str) -> DataFrame:
     return segments.choose_k(trip_vectors(spark, folder), 2, 10)
 
 
+def cluster_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """Agreement of k-means labels (k=5) between three seeds and two partitionings, for every pair of runs."""
+    rows = clustering.label_agreement(trip_vectors(spark, folder), 5, seeds=(1, 2, 3), partitions=(8, 32))
+    schema = (
+        "seed_a bigint, partitions_a bigint, seed_b bigint, partitions_b bigint, "
+        "together_a bigint, together_b bigint, together_both bigint, adjusted_rand_index double"
+    )
+    return spark.createDataFrame(rows, schema)
+
+
 def cluster_raw_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Raw trips to a segment per trip: clean, standardize, reduce, k-means (k=5)."""
     run = new_run_folder(spark, "cluster_raw_trips")
@@ -491,8 +530,7 @@ def cluster_sample_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     _, labels = segments.cluster_vectors(spark.read.parquet(f"{run}/pca_features"), 5)
     sink_parquet(labels, f"{run}/clustered_data")
     sample = segments.cluster_sample(trips, spark.read.parquet(f"{run}/clustered_data"), 1000)
-    lake.Warehouse(folder=f"{run}/warehouse").publish(sample, "cluster")
-    return spark.read.parquet(f"{run}/warehouse/cluster")
+    return published_sample(spark, sample, run)
 
 
 def score_new_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -502,8 +540,8 @@ def score_new_trips(spark: SparkSession, folder: str) -> DataFrame:
     model = segments.fit_reduction(trips)
     sink_parquet(model.reduce(trips), f"{run}/pca_features")
     centers, _ = segments.cluster_vectors(spark.read.parquet(f"{run}/pca_features"), 5)
-    segments.with_centers(model, centers).save(spark, f"{run}/model")
-    kept = segments.SegmentModel.load(spark, f"{run}/model")
+    segments.with_centers(model, centers).save(spark, f"{published_root(spark)}/model")
+    kept = segments.SegmentModel.load(spark, f"{published_root(spark)}/model")
     new = trip_jobs.write_trip_table(spark, read_table(spark, folder, "yellow_trips_drift"), f"{run}/new_trips")
     return kept.label(new)
 
@@ -558,6 +596,34 @@ def append_trip_month(spark: SparkSession, folder: str) -> DataFrame:
     return lake.append_trip_month(spark, read_table(spark, folder, "yellow_trips_drift"), table, "2024-01")
 
 
+def apply_trip_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The trip table after first versions were written and all later ones applied to it."""
+    run = new_run_folder(spark, "apply_trip_corrections")
+    versions = read_table(spark, folder, "trip_versions")
+    trips = ledger = None
+    for step, arrived in enumerate((versions.where("version <= 1"), versions.where("version > 1"))):
+        changes = corrections.news(arrived, ledger)
+        sink_parquet(corrections.updated_trips(changes, trips), f"{run}/{step}/trips")
+        sink_parquet(corrections.updated_ledger(changes, ledger), f"{run}/{step}/versions")
+        trips, ledger = (spark.read.parquet(f"{run}/{step}/{name}") for name in ("trips", "versions"))
+    return trips
+
+
+def monthly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole trip job on earlier months, then again with a new month; rows of each dataset after both runs."""
+    place = new_run_folder(spark, "monthly_refresh")
+    sizes = []
+    for label, table in (("2023-12", "yellow_trips"), ("2024-01", "yellow_trips_drift")):
+        lake.segment_trips(
+            spark, read_table(spark, folder, table), place, warehouse(spark), sweep_fraction=None, label=label
+        )
+        sizes.append(lake.dataset_sizes(spark, place))
+    before, after = sizes
+    return spark.createDataFrame(
+        [(name, before[name], after[name]) for name in before], "dataset string, rows_before bigint, rows_after bigint"
+    )
+
+
 def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Trip table, k-means assignments and k scores copied into a warehouse folder."""
     run = new_run_folder(spark, "publish_tables")
@@ -573,7 +639,7 @@ def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
             "clustered_data": spark.read.parquet(f"{run}/clustered-data"),
             "k_score": spark.read.parquet(f"{run}/k-scores"),
         },
-        lake.Warehouse(folder=f"{run}/warehouse"),
+        warehouse(spark),
     )
 
 
@@ -581,7 +647,7 @@ def segment_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The whole trip job over the raw trips, publishing to a warehouse folder."""
     run = new_run_folder(spark, "segment_trips")
     return lake.segment_trips(
-        spark, read_table(spark, folder, "yellow_trips"), run, lake.Warehouse(folder=f"{run}/warehouse")
+        spark, read_table(spark, folder, "yellow_trips"), run, warehouse(spark)
     )
 
 
@@ -659,8 +725,8 @@ def stream_score_trips(spark: SparkSession, folder: str) -> DataFrame:
     model = segments.fit_reduction(trips)
     sink_parquet(model.reduce(trips), f"{run}/pca_features")
     centers, _ = segments.cluster_vectors(spark.read.parquet(f"{run}/pca_features"), 5)
-    segments.with_centers(model, centers).save(spark, f"{run}/model")
-    kept = segments.SegmentModel.load(spark, f"{run}/model")
+    segments.with_centers(model, centers).save(spark, f"{published_root(spark)}/model")
+    kept = segments.SegmentModel.load(spark, f"{published_root(spark)}/model")
     raw = _stream_source(spark, folder, "yellow_trips_drift")
     streaming.run_available(streaming.stream_score_trips(raw, kept, f"{run}/scored", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/scored")

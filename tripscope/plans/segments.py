@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import add
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.operators import clustering, decomposition, sampling, stats
@@ -49,6 +51,16 @@ class SegmentModel:
         idx, _ = clustering.nearest_center(F.array(*scores), self.centers)
         return trips.select(*keep, idx.alias("cluster"))
 
+    def distance(self) -> Column:
+        """Squared Mahalanobis distance of a trip from the mean of those the model was fitted on.
+
+        Components that hardly vary (eigenvalue below 1e-9) are left out.
+        """
+        z = stats.standardize_columns(CLUSTER_FEATURES, self.moments.mean, self.moments.std)
+        scores = decomposition.projection_columns(z, self.pca.components, len(z))
+        terms = [s * s / F.lit(float(v)) for s, v in zip(scores, self.pca.eigenvalues) if v >= 1e-9]
+        return reduce(add, terms, F.lit(0.0))
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the scaler, components and centers as Parquet tables under ``path``."""
         scaler = [
@@ -105,12 +117,25 @@ class SegmentModel:
 
 def fit_reduction(trips: DataFrame, threshold: float = 0.9) -> SegmentModel:
     """Standardize the ten clustering features and fit principal components (one scan)."""
-    moments = stats.feature_moments(trips, CLUSTER_FEATURES)
+    return reduction_of(stats.feature_moments(trips, CLUSTER_FEATURES), threshold)
+
+
+def reduction_of(moments: stats.Moments, threshold: float = 0.9) -> SegmentModel:
+    """The principal components of features whose moments are known."""
     pca = decomposition.fit_pca(moments)
     n = decomposition.select_n_components(pca.cumulative_variance, threshold)
     return SegmentModel(moments, pca, n)
 
 
+def unusual_trips(trips: DataFrame, model: SegmentModel, limit: float = 29.588) -> DataFrame:
+    """Trips whose combined features lie farther from the mean than ``limit``, with that ``score``.
+
+    One in 1000 trips would exceed the default if the features were normally
+    distributed.
+    """
+    return trips.select("id", *CLUSTER_FEATURES, model.distance().alias("score")).where(F.col("score") > limit)
+
+
 def correlation_map(trips: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """The 18-feature Pearson correlation map as a long table (per ``by`` group)."""
     return stats.correlation_long(trips, CORRELATION_FEATURES, by)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripscope.operators.cleaning import clean_trips, quarantine_trips
 from tripscope.operators.features import derive_trip_columns
-from tripscope.schema import TRIP_COLUMNS
+from tripscope.schema import RAW_TRIP_COLUMNS, TRIP_COLUMNS
 from tripscope.sources.files import conform_raw_trips
 from tripscope.sources.sinks import sink_parquet
 
@@ -21,9 +21,11 @@ def transform_trips(raw: DataFrame, key_cols: Sequence[str] | None = None) -> Da
     """Clean raw trips and derive the trip table; lazy, a single narrow stage.
 
     ``raw`` may carry either spelling of the airport fee column and any of the
-    drifted types; it is conformed to the standard schema first.
+    drifted types; it is conformed to the standard schema first.  ``key_cols``
+    name the columns that ids derive from; without them ids are random.
     """
-    return derive_trip_columns(clean_trips(conform_raw_trips(raw)), key_cols)
+    extra = [c for c in key_cols or () if c not in RAW_TRIP_COLUMNS]
+    return derive_trip_columns(clean_trips(conform_raw_trips(raw, extra)), key_cols)
 
 
 def write_batch(rows: DataFrame, table: str, batch: str, replace_table: bool = False) -> None:

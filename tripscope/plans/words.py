@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tripscope.operators.text import (
     count_tokens,
@@ -12,6 +12,7 @@ from tripscope.operators.text import (
     sort_by_key,
     words,
 )
+from tripscope.sources.files import scan_text
 from tripscope.sources.sinks import sink_tsv
 
 
@@ -20,6 +21,11 @@ def word_count(lines: DataFrame, col: str = "value", min_count: int = 2) -> Data
     return sort_by_key(filter_min_count(count_tokens(words(lines, col)), min_count))
 
 
+def count_text_files(spark: SparkSession, folder: str, min_count: int = 2) -> DataFrame:
+    """``word_count`` over every line of the ``.txt`` files in ``folder``; other files are left alone."""
+    return word_count(scan_text(spark, folder, "*.txt"), min_count=min_count)
+
+
 def merged_counts(count_lines: DataFrame, col: str = "value", min_count: int = 2) -> DataFrame:
     """Totals of valid ``word<TAB>count`` lines, threshold on the final sums, sorted."""
     return sort_by_key(filter_min_count(merge_counts(parse_count_lines(count_lines, col)), min_count))

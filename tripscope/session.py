@@ -39,6 +39,15 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/tripscope/{job}/{uuid.uuid4().hex}"
 
 
+def published_root(spark: SparkSession) -> str:
+    """Where published tables and fitted models live, so that a later run replaces them and others find them.
+
+    The session's ``spark.tripscope.published``, or else one fixed folder below
+    the checkpoint folder.
+    """
+    return spark.conf.get("spark.tripscope.published", None) or f"{checkpoint_root(spark)}/tripscope/published"
+
+
 def table_path(folder: str, name: str) -> str:
     """The Parquet file or folder of table ``name`` inside a table folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"

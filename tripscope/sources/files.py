@@ -56,7 +56,7 @@ def _find(df: DataFrame, name: str) -> str | None:
     return None
 
 
-def conform_raw_trips(df: DataFrame) -> DataFrame:
+def conform_raw_trips(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Cast one raw trip file to the standard 19-column schema.
 
     Column names match regardless of case (``airport_fee`` fills
@@ -64,7 +64,7 @@ def conform_raw_trips(df: DataFrame) -> DataFrame:
     become bigint, and instant timestamps become their UTC wall-clock
     reading; nulls stay null, and a value the standard type cannot hold
     (NaN or out of range) becomes null.  A missing standard column is an
-    error.
+    error.  Columns in ``keep`` follow unchanged.
     """
     cols = []
     for field in RAW_TRIP_SCHEMA.fields:
@@ -78,7 +78,7 @@ def conform_raw_trips(df: DataFrame) -> DataFrame:
         elif src != field.dataType:
             col = col.try_cast(field.dataType)
         cols.append(col.alias(field.name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
 def month_file_name(dataset: str, year: int, month: int) -> str:
