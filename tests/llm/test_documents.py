@@ -7,10 +7,11 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
-from tripscope.llm import bpe, components, fingerprints, language_id, mixing, ngram_join, repeated_text, sharding
+from tripscope.llm import bpe, components, fingerprints, incidence, language_id, mixing, ngram_join, repeated_text, sharding
 from tripscope.llm.queries import tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, label string"
@@ -129,6 +130,18 @@ def test_repeated_passages(docs, rows):
     assert found == expected and any(e[1] for e in expected.values())
 
 
+def test_a_passage_in_all_documents_costs_a_block_one_entry_per_task():
+    r = random.Random(4)
+    entries = [(doc, gram) for doc in range(50) for gram in {7, *r.choices(range(60), k=9)}]
+    r.shuffle(entries)
+    docs, grams = np.array([e[0] for e in entries]), np.array([e[1] for e in entries], np.uint64)
+    firsts, later = incidence.first_holders(docs, grams)
+    least = {gram: min(d for d, g in entries if g == gram) for _, gram in entries}
+    assert [bool(f) for f in firsts] == [least[g] == d for d, g in entries]
+    assert [bool(x) for x in later] == [least[g] < d for d, g in entries]
+    assert grams[firsts].tolist().count(7) == 1
+
+
 def test_fingerprints(docs, rows):
     found = {r["doc_id"]: r for r in fingerprints.fingerprint_documents(docs).collect()}
     texts = [r[1] or "" for r in rows]

@@ -5,6 +5,11 @@ each block, every Spark task writes few rows that pack many documents' entries
 as bytes, so billions of entries shuffle as wide rows.  Each block is then
 sorted on its own: n-grams that only one document has are dropped there, and
 the others go back to the documents, packed by document bucket.
+
+Where it only matters whether an earlier document has the n-gram, a task sends
+the first of its own holders to the block and settles the others itself.  An
+n-gram that a third of all documents hold then costs its block one entry for
+each million entries read, not one for each document.
 """
 
 from __future__ import annotations
@@ -63,15 +68,33 @@ def row_grams(texts: pa.Array, n: int, lower: bool, whole_short: bool) -> Iterat
                 yield np.unique(grams[at[i] : at[i + 1]])
 
 
-def _packer(n: int, lower: bool, whole_short: bool, bits: int, buckets: int, sizes: bool):
+def first_holders(docs: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which entries are the first of their n-gram by document, and which have an earlier document before them."""
+    order = np.lexsort((docs, grams))
+    docs, grams = docs[order], grams[order]
+    new = np.append(True, grams[1:] != grams[:-1])[: len(grams)]
+    first = docs[new][np.cumsum(new) - 1]
+    firsts, later = np.zeros(len(order), bool), np.zeros(len(order), bool)
+    firsts[order], later[order] = new, docs != first
+    return firsts, later
+
+
+def _packer(n: int, lower: bool, whole_short: bool, bits: int, buckets: int, sizes: bool, settle: bool):
     def flush(ids: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
         docs, counts = np.array(ids, np.int64), np.array([len(s) for s in sets], np.int64)
         grams = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
+        row = np.repeat(np.arange(len(docs), dtype=np.uint32), counts)
+        rows = []
+        if settle:
+            firsts, later = first_holders(docs[row], grams)
+            held = grams[later]
+            for r in spread(docs[row[later]], short_name(held, bits), np.zeros(len(held), np.uint8), buckets):
+                rows.append((-1 - r["bucket"], r["bucket"], r["docs"], r["counts"], r["grams"], b""))
+            row, grams = row[firsts], grams[firsts]
         block = (grams >> np.uint64(64 - bits)).astype(np.uint16 if bits <= 16 else np.uint32)
         order = np.argsort(block, kind="stable")
-        row, grams = np.repeat(np.arange(len(docs), dtype=np.uint32), counts)[order], grams[order]
+        row, grams = row[order], grams[order]
         cuts = np.searchsorted(block[order], np.arange((1 << bits) + 1))
-        rows = []
         for b in range(1 << bits):
             part = slice(cuts[b], cuts[b + 1])
             if cuts[b] < cuts[b + 1]:
@@ -131,9 +154,9 @@ def spread(docs: np.ndarray, grams: np.ndarray, extra: np.ndarray, buckets: int)
 def _sorter(bits: int, buckets: int, choose: Callable):
     def sort(table: pa.Table) -> pa.Table:
         block = table.column("block")[0].as_py() if len(table) else 0
-        if block < 0:
+        if block < 0:  # sizes, or entries that are settled already
             rows = [
-                {"bucket": r["bucket"], "docs": r["docs"], "counts": r["counts"], "grams": None, "extra": None}
+                {"bucket": r["bucket"], "docs": r["docs"], "counts": r["counts"], "grams": r["low"] or None, "extra": None}
                 for r in table.to_pylist()
             ]
             return pa.Table.from_pylist(rows, ENTRIES)
@@ -161,6 +184,7 @@ def shared_entries(
     lower: bool = False,
     whole_short: bool = False,
     sizes: bool = False,
+    settle: bool = False,
 ) -> DataFrame:
     """The entries that ``choose`` keeps, packed by document bucket.
 
@@ -169,10 +193,13 @@ def shared_entries(
     first document that holds the same n-gram and the number of its holders;
     it returns which entries to keep and a value for each.  An n-gram is named
     by its block and 48 bits of hash.  With ``sizes``, rows without ``grams``
-    hold the number of distinct n-grams of every document.
+    hold the number of distinct n-grams of every document.  With ``settle``,
+    entries with an earlier holder in the same task are kept without asking
+    ``choose``, which then sees only the first holder of each task; an entry may
+    come twice if a document does.
     """
     bits, buckets = block_bits(docs), partitions(docs.sparkSession)
-    packed = docs.select("doc_id", "text").mapInArrow(_packer(n, lower, whole_short, bits, buckets, sizes), PACKED)
+    packed = docs.select("doc_id", "text").mapInArrow(_packer(n, lower, whole_short, bits, buckets, sizes, settle), PACKED)
     schema = "bucket int, docs binary, counts binary, grams binary, extra binary"
     return packed.groupBy("block").applyInArrow(_sorter(bits, buckets, choose), schema)
 

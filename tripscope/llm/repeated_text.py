@@ -80,7 +80,7 @@ def cut_repeats(docs: DataFrame, n: int = 13, rejoin: bool = False, counts: bool
     """
     buckets = partitions(docs.sparkSession)
     rows = docs.where(F.col("doc_id").isNotNull())
-    repeated = saved(shared_entries(rows, n, _earlier).select("bucket", "docs", "counts", "grams"), "repeated-runs")
+    repeated = saved(shared_entries(rows, n, _earlier, settle=True).select("bucket", "docs", "counts", "grams"), "repeated-runs")
     schema = T.StructType(list(docs.schema.fields))
     if counts:
         schema = schema.add("n_words", "long").add("n_removed", "long")
