@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tripscope import streaming
 from tripscope.schema import RAW_TRIP_SCHEMA
+from tripscope.sources import published
 
 
 def trips(spark, hour: int, n: int):
@@ -45,7 +47,7 @@ def test_hourly_stream_counts_late_rows_in_their_hour(spark, tmp_path):
     streaming.run_available(streaming.stream_hourly_trip_counts(streaming.read_stream(spark, src, None, RAW_TRIP_SCHEMA), table, ck))
     land(trips(spark, 10, 5), src, "c")
     streaming.run_available(streaming.stream_hourly_trip_counts(streaming.read_stream(spark, src, None, RAW_TRIP_SCHEMA), table, ck))
-    got = {r.window_start.hour: r.trips for r in spark.read.parquet(table).collect()}
+    got = {r.window_start.hour: r.trips for r in streaming.read_published(spark, table).collect()}
     assert got == {10: 7, 12: 3}
 
 
@@ -54,11 +56,11 @@ def test_word_stream_threshold_uses_running_totals(spark, tmp_path):
     schema = "value string"
     land(spark.createDataFrame([("apple pear",)], schema), src, "a")
     streaming.run_available(streaming.stream_word_count(streaming.read_stream(spark, src, None, schema), table, ck))
-    assert spark.read.parquet(table).count() == 0
+    assert streaming.read_published(spark, table).count() == 0
     land(spark.createDataFrame([("Apple, fig",)], schema), src, "b")
     streaming.run_available(streaming.stream_word_count(streaming.read_stream(spark, src, None, schema), table, ck))
     streaming.run_available(streaming.stream_word_count(streaming.read_stream(spark, src, None, schema), table, ck))
-    assert [(r.word, r["count"]) for r in spark.read.parquet(table).collect()] == [("apple", 2)]
+    assert [(r.word, r["count"]) for r in streaming.read_published(spark, table).collect()] == [("apple", 2)]
 
 
 def test_merge_stream_skips_bad_lines_and_resumes(spark, tmp_path):
@@ -68,5 +70,23 @@ def test_merge_stream_skips_bad_lines_and_resumes(spark, tmp_path):
     streaming.run_available(streaming.stream_merge_counts(streaming.read_stream(spark, src, None, schema), table, ck))
     land(spark.createDataFrame([("s2", "a\t1"), ("s2", "b\tx")], schema), src, "b")
     streaming.run_available(streaming.stream_merge_counts(streaming.read_stream(spark, src, None, schema), table, ck))
-    got = spark.read.parquet(table).select("word", F.col("count")).collect()
+    got = streaming.read_published(spark, table).select("word", F.col("count")).collect()
     assert [(r.word, r["count"]) for r in got] == [("a", 2)]
+
+
+def test_readers_keep_the_old_content_until_the_new_is_whole(spark, tmp_path):
+    table = str(tmp_path / "totals")
+    with pytest.raises(FileNotFoundError):
+        published.read_published(spark, table)
+    for number in range(4):
+        published.replace_published(spark.range(number + 1), table, f"batch {number}")
+        assert published.read_published(spark, table).count() == number + 1
+    published.replace_published(spark.range(99), table, "batch 3")  # the same batch run again
+    assert published.read_published(spark, table).count() == 4
+
+    fails = spark.range(50).select(F.raise_error(F.lit("stopped half-way")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped half-way"):
+        published.replace_published(fails, table, "batch 4")
+    assert published.read_published(spark, table).count() == 4
+    published.replace_published(spark.range(5), table, "batch 4")
+    assert published.read_published(spark, table).count() == 5

@@ -699,7 +699,7 @@ def stream_hourly_trip_counts(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_folder(spark, "stream_hourly_trip_counts")
     raw = _stream_source(spark, folder, "yellow_trips")
     streaming.run_available(streaming.stream_hourly_trip_counts(raw, f"{run}/hourly", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/hourly")
+    return streaming.read_published(spark, f"{run}/hourly")
 
 
 def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -707,7 +707,7 @@ def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_folder(spark, "stream_word_count")
     lines = _stream_source(spark, folder, "book_lines")
     streaming.run_available(streaming.stream_word_count(lines, f"{run}/word_count", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/word_count")
+    return streaming.read_published(spark, f"{run}/word_count")
 
 
 def stream_merge_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -715,7 +715,7 @@ def stream_merge_counts(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_folder(spark, "stream_merge_counts")
     lines = _stream_source(spark, folder, "partial_counts")
     streaming.run_available(streaming.stream_merge_counts(lines, f"{run}/merged", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/merged")
+    return streaming.read_published(spark, f"{run}/merged")
 
 
 def stream_score_trips(spark: SparkSession, folder: str) -> DataFrame:

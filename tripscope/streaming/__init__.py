@@ -3,10 +3,12 @@
 Every stream reads files as they land in a folder (optionally filtered by
 name), keeps its progress -- and, for aggregations, its state -- in a
 checkpoint folder, and so resumes after a stop without losing or repeating
-input.  ``run_available`` processes whatever has arrived and returns.
+input.  Totals that replace their whole table after each batch are read with
+``read_published``.  ``run_available`` processes whatever has arrived and returns.
 """
 
 from tripscope.streaming.jobs import (
+    read_published,
     read_stream,
     run_available,
     stream_hourly_trip_counts,
@@ -17,6 +19,7 @@ from tripscope.streaming.jobs import (
 )
 
 __all__ = [
+    "read_published",
     "read_stream",
     "run_available",
     "stream_hourly_trip_counts",

@@ -11,6 +11,7 @@ from tripscope.operators.text import count_tokens, filter_min_count, merge_count
 from tripscope.plans.segments import SegmentModel
 from tripscope.plans.trips import transform_trips, write_batch
 from tripscope.sources.files import conform_raw_trips
+from tripscope.sources.published import read_published, replace_published
 
 
 def read_stream(
@@ -56,10 +57,10 @@ def stream_transform_trips(raw: DataFrame, table: str, checkpoint: str, label: s
     return transform_trips(raw).writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
 
 
-def _overwrite_each_batch(path: str, min_count: int | None = None):
-    def publish(batch: DataFrame, _epoch: int) -> None:
+def _replace_each_batch(table: str, checkpoint: str, min_count: int | None = None):
+    def publish(batch: DataFrame, number: int) -> None:
         out = filter_min_count(batch, min_count) if min_count is not None else batch
-        out.write.mode("overwrite").parquet(path)
+        replace_published(out, table, f"{checkpoint}#{number}")
 
     return publish
 
@@ -74,7 +75,7 @@ def stream_hourly_trip_counts(raw: DataFrame, table: str, checkpoint: str) -> Da
     return (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_overwrite_each_batch(table))
+        .foreachBatch(_replace_each_batch(table, checkpoint))
     )
 
 
@@ -87,7 +88,7 @@ def stream_word_count(lines: DataFrame, table: str, checkpoint: str, min_count:
     return (
         totals.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_overwrite_each_batch(table, min_count))
+        .foreachBatch(_replace_each_batch(table, checkpoint, min_count))
     )
 
 
@@ -97,7 +98,7 @@ def stream_merge_counts(count_lines: DataFrame, table: str, checkpoint: str, min
     return (
         totals.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_overwrite_each_batch(table, min_count))
+        .foreachBatch(_replace_each_batch(table, checkpoint, min_count))
     )
 
 
@@ -116,12 +117,8 @@ def stream_score_trips(raw: DataFrame, model: SegmentModel, table: str, checkpoi
     )
 
 
-def streamed_table(spark: SparkSession, table: str) -> DataFrame:
-    """The current content of a table a stream writes."""
-    return spark.read.parquet(table)
-
-
 __all__ = [
+    "read_published",
     "read_stream",
     "run_available",
     "stream_hourly_trip_counts",
@@ -129,5 +126,4 @@ __all__ = [
     "stream_score_trips",
     "stream_transform_trips",
     "stream_word_count",
-    "streamed_table",
 ]
