@@ -55,12 +55,22 @@ def test_main_text(spark):
     found = page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     texts = {r["page_id"]: r["text"] for r in found}
     assert len(found) == len(rows) and all(r["n_chars"] == len(r["text"]) for r in found)
-    assert texts[3] == "T & 3\nOne two 3"  # "Three" stands on every page of the host
+    assert texts[3] == "T & 3\nOne two 3\nThree"  # "Three" stands on every page of the host, but in the article
     assert texts[22] == "Plain text 2 here"
     assert texts[40] == "Kept\nAlso kept"
     assert (texts[50], texts[51], texts[52]) == ("", "", "just < text")
 
 
+def test_copies_of_an_article_are_no_template(spark):
+    rows = [page("a.example", i, "<p>One story</p><p>Its end</p>") for i in range(40)]
+    rows += [page("a.example", 40 + i, f"<p>Other story {i}</p>") for i in range(9)]
+    rows += [page("b.example", 50 + i, "<article><p>One story</p><p>Its end</p></article>") for i in range(10)]
+    found = page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    texts = {r["page_id"]: r["text"] for r in found}
+    assert {texts[i] for i in [*range(40), *range(50, 60)]} == {"One story\nIts end"}
+    assert texts[41] == "Other story 1"
+
+
 def test_archives_round_trip(spark):
     r = random.Random(2)
     large = ["".join(r.choices("abcdé <>\r\n", k=1500)) for _ in range(3)]

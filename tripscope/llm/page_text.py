@@ -16,6 +16,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -102,15 +103,33 @@ def token_key(kind: str, inside: str, token: str) -> int:
     return xxhash.xxh3_64_intdigest(f"{kind} {inside} {' '.join(token.split())}") - (1 << 63)
 
 
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A digest of the text that each page shows, and the page's tokens outside its article."""
+    for batch in batches:
+        rows = []
+        for host, page in zip(*(c.to_pylist() for c in batch.columns)):
+            shown, tokens = xxhash.xxh3_64(), []
+            for kind, inside, token, apart, in_main in elements(page or ""):
+                if token.isspace():
+                    continue
+                if kind == "text" and not apart:
+                    shown.update(f"{' '.join(token.split())}\n")
+                if not in_main:
+                    tokens.append(token_key(kind, inside, token))
+            if tokens:
+                rows.append((host, shown.intdigest() - (1 << 63), np.array(tokens, np.int64).tobytes()))
+        columns = [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.int64(), pa.binary()))]
+        yield pa.RecordBatch.from_arrays(columns, names=["host", "shown", "tokens"])
+
+
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Part sums of the occurrence vectors' hashes, by host and token."""
     names = ["host", "token", "low", "high", "pages"]
     for batch in batches:
         sums: dict[tuple[str, int], list[int]] = defaultdict(lambda: [0, 0, 0])
-        for host, page_id, page in zip(*(c.to_pylist() for c in batch.columns)):
-            counts = Counter(token_key(*e[:3]) for e in elements(page or "") if not e[2].isspace())
-            for token, n in counts.items():
-                h = xxhash.xxh3_64_intdigest(f"{page_id} {n}")
+        for host, shown, tokens in zip(*(c.to_pylist() for c in batch.columns)):
+            for token, n in Counter(np.frombuffer(tokens, np.int64).tolist()).items():
+                h = xxhash.xxh3_64_intdigest(f"{shown} {n}")
                 held = sums[host, token]
                 held[0] += h & 0xFFFFFFFF
                 held[1] += h >> 32
@@ -120,15 +139,24 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), *(pa.array(c, pa.int64()) for c in columns[1:])], names=names)
 
 
+def different_pages(pages: DataFrame) -> DataFrame:
+    """``host, shown, tokens``: one outline for all pages of a host that show the same text.
+
+    Copies of an article would otherwise make its text look like a template.
+    """
+    outlines = pages.select("host", "html").mapInArrow(_outlines, "host string, shown long, tokens binary")
+    return saved(outlines.groupBy("host", "shown").agg(F.min("tokens").alias("tokens")), "page-outlines")
+
+
 def templates(pages: DataFrame) -> DataFrame:
     """``host, template``: the tokens of each host's template.
 
-    ``pages`` has ``host``, ``page_id`` and ``html``.  A vector is summed up as
-    a hash of page and count, so vectors compare without being held.  A class
-    counts if at least 8 pages and 80% of the host's pages have it; that bounds
-    a template by little more than the tokens of an average page.
+    ``pages`` has ``host`` and ``html``.  A vector is summed up as a hash of
+    page and count, so vectors compare without being held.  A class counts if
+    at least 8 different pages and 80% of the host's have it; that bounds a
+    template by little more than the tokens of an average page.
     """
-    parts = pages.select("host", "page_id", "html").mapInArrow(_occurrences, "host string, token long, low long, high long, pages long")
+    parts = different_pages(pages).mapInArrow(_occurrences, "host string, token long, low long, high long, pages long")
     tokens = parts.groupBy("host", "token").agg(*[F.sum(c).alias(c) for c in ("low", "high", "pages")])
     tokens = tokens.where((F.col("pages") >= LEAST_PAGES))
     tokens = saved(tokens, "page-tokens")
@@ -139,7 +167,10 @@ def templates(pages: DataFrame) -> DataFrame:
 
 
 def main_text(page: str, template: frozenset[int]) -> str:
-    """The blocks of the article, one a line; text that belongs to the template is left out."""
+    """The blocks of the article, one a line.
+
+    A page that marks its article has all of its text there; on others, text that belongs to the template is left out.
+    """
     found = [e for e in elements(page)]
     has_main = any(in_main for *_, in_main in found)
     blocks, block = [], []
@@ -150,7 +181,7 @@ def main_text(page: str, template: frozenset[int]) -> str:
                 block = []
             elif inside == "br":
                 block.append(" ")
-        elif not apart and (in_main or not has_main) and token_key(kind, inside, token) not in template:
+        elif not apart and (in_main or (not has_main and token_key(kind, inside, token) not in template)):
             block.append(html.unescape(token))
     blocks.append("".join(block))
     return "\n".join(b for b in (" ".join(b.split()) for b in blocks) if b)
