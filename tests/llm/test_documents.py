@@ -8,6 +8,8 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 import corpus_pipeline
@@ -142,6 +144,19 @@ def test_a_passage_in_all_documents_costs_a_block_one_entry_per_task():
     assert grams[firsts].tolist().count(7) == 1
 
 
+@pytest.mark.parametrize("settle", [False, True])
+def test_ngrams_are_told_apart_by_every_bit_of_their_hash(monkeypatch, settle):
+    hashes = [5] + [5 | 1 << bit for bit in range(64)]
+    monkeypatch.setattr(incidence, "row_grams", lambda texts, *_: iter([np.array([h], np.uint64) for h in [*hashes, 5]]))
+    texts = pa.record_batch([pa.array(range(66)), pa.array(["made up"] * 66)], names=["doc_id", "text"])
+    packed = pa.Table.from_batches(incidence._packer(13, False, False, 4, 1, False, settle)(iter([texts])))
+    sort, shared = incidence._sorter(4, 1, repeated_text._earlier), set()
+    for block in packed["block"].unique():
+        for row in sort(packed.filter(pc.equal(packed["block"], block))).to_pylist():
+            shared |= set(zip(np.frombuffer(row["docs"], np.int64).tolist(), np.frombuffer(row["grams"], np.uint64).tolist()))
+    assert shared == {(1, 5), (3, 5), (65, 5)}  # documents 1 and 3 have the bits that 5 has already
+
+
 def test_fingerprints(docs, rows):
     found = {r["doc_id"]: r for r in fingerprints.fingerprint_documents(docs).collect()}
     texts = [r[1] or "" for r in rows]

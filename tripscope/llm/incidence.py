@@ -25,7 +25,6 @@ from tripscope.llm import words
 from tripscope.llm.tables import partitions
 
 FLUSH_ENTRIES = 1_000_000
-LOW_BITS = 48
 PACKED = "block int, bucket int, docs binary, counts binary, low binary, high binary"
 ENTRIES = pa.schema([("bucket", pa.int32()), ("docs", pa.binary()), ("counts", pa.binary()), ("grams", pa.binary()), ("extra", pa.binary())])
 
@@ -46,12 +45,6 @@ def bucket_column(doc_id: Column, buckets: int) -> Column:
     return F.pmod(id.bitwiseXOR(F.shiftright(id, 7)).bitwiseXOR(F.shiftright(id, 17)), F.lit(buckets)).cast("int")
 
 
-def short_name(grams: np.ndarray, bits: int) -> np.ndarray:
-    """N-gram hashes as the block and the 48 bits that name them in packed entries."""
-    low = np.uint64((1 << LOW_BITS) - 1)
-    return grams >> np.uint64(64 - bits) << np.uint64(LOW_BITS) | grams & low
-
-
 def row_grams(texts: pa.Array, n: int, lower: bool, whole_short: bool) -> Iterator[np.ndarray]:
     """The sorted distinct n-gram hashes of each text, in row order.
 
@@ -88,7 +81,7 @@ def _packer(n: int, lower: bool, whole_short: bool, bits: int, buckets: int, siz
         if settle:
             firsts, later = first_holders(docs[row], grams)
             held = grams[later]
-            for r in spread(docs[row[later]], short_name(held, bits), np.zeros(len(held), np.uint8), buckets):
+            for r in spread(docs[row[later]], held, np.zeros(len(held), np.uint8), buckets):
                 rows.append((-1 - r["bucket"], r["bucket"], r["docs"], r["counts"], r["grams"], b""))
             row, grams = row[firsts], grams[firsts]
         block = (grams >> np.uint64(64 - bits)).astype(np.uint16 if bits <= 16 else np.uint32)
@@ -99,7 +92,7 @@ def _packer(n: int, lower: bool, whole_short: bool, bits: int, buckets: int, siz
             part = slice(cuts[b], cuts[b + 1])
             if cuts[b] < cuts[b + 1]:
                 held, per_row = np.unique(row[part], return_counts=True)
-                low, high = grams[part].astype(np.uint32), (grams[part] >> np.uint64(32)).astype(np.uint16)
+                low, high = grams[part].astype(np.uint32), (grams[part] >> np.uint64(32)).astype(np.uint32)
                 rows.append((b, 0, docs[held].tobytes(), per_row.astype(np.uint32).tobytes(), low.tobytes(), high.tobytes()))
         if sizes:  # the size of each document's set goes straight to its bucket
             bucket = bucket_of(docs, buckets)
@@ -161,7 +154,7 @@ def _sorter(bits: int, buckets: int, choose: Callable):
             ]
             return pa.Table.from_pylist(rows, ENTRIES)
         docs = np.repeat(joined(table["docs"], np.int64), joined(table["counts"], np.uint32))
-        low, high = joined(table["low"], np.uint32), joined(table["high"], np.uint16)
+        low, high = joined(table["low"], np.uint32), joined(table["high"], np.uint32)
         grams = low.astype(np.uint64) | high.astype(np.uint64) << np.uint64(32)
         order = np.lexsort((docs, grams))
         docs, grams = docs[order], grams[order]
@@ -171,8 +164,7 @@ def _sorter(bits: int, buckets: int, choose: Callable):
         starts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])) if len(grams) else np.zeros(0, np.int64)
         held = np.diff(np.append(starts, len(grams)))
         keep, extra = choose(docs, np.repeat(docs[starts], held), np.repeat(held, held))
-        grams = grams[keep] | np.uint64(block) << np.uint64(LOW_BITS)
-        return pa.Table.from_pylist(list(spread(docs[keep], grams, extra[keep], buckets)), ENTRIES)
+        return pa.Table.from_pylist(list(spread(docs[keep], grams[keep], extra[keep], buckets)), ENTRIES)
 
     return sort
 
@@ -192,8 +184,8 @@ def shared_entries(
     block, sorted by n-gram and document, ``choose`` gets the documents, the
     first document that holds the same n-gram and the number of its holders;
     it returns which entries to keep and a value for each.  An n-gram is named
-    by its block and 48 bits of hash.  With ``sizes``, rows without ``grams``
-    hold the number of distinct n-grams of every document.  With ``settle``,
+    by its whole 64-bit hash.  With ``sizes``, rows without ``grams`` hold the
+    number of distinct n-grams of every document.  With ``settle``,
     entries with an earlier holder in the same task are kept without asking
     ``choose``, which then sees only the first holder of each task; an entry may
     come twice if a document does.

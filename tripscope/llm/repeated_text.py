@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripscope.llm import words
-from tripscope.llm.incidence import block_bits, bucket_column, joined, shared_entries, short_name
+from tripscope.llm.incidence import bucket_column, joined, shared_entries
 from tripscope.llm.tables import partitions, saved
 
 BUCKET = "repeated_text_bucket"
@@ -33,7 +33,7 @@ def covered(flags: np.ndarray, n: int, length: int) -> np.ndarray:
     return np.cumsum(change[:length]) > 0
 
 
-def _cutter(n: int, bits: int, names: list[str], rejoin: bool, counts: bool):
+def _cutter(n: int, names: list[str], rejoin: bool, counts: bool):
     def cut(docs: pa.Table, repeated: pa.Table) -> pa.Table:
         docs = docs.select(names).combine_chunks()
         owner = np.repeat(joined(repeated["docs"], np.int64), joined(repeated["counts"], np.uint32))
@@ -46,7 +46,7 @@ def _cutter(n: int, bits: int, names: list[str], rejoin: bool, counts: bool):
         for first, data, bounds in words.pieces(docs["text"]):
             hashes, sizes = words.word_hashes(data, bounds)
             runs, run_sizes = words.ngram_hashes(hashes, sizes, n)
-            runs, at = short_name(runs, bits), np.append(0, np.cumsum(run_sizes))
+            at = np.append(0, np.cumsum(run_sizes))
             n_words[first : first + len(sizes)] = sizes
             for i, size in enumerate(sizes.tolist()):
                 row, gone = first + i, None
@@ -85,7 +85,7 @@ def cut_repeats(docs: DataFrame, n: int = 13, rejoin: bool = False, counts: bool
     if counts:
         schema = schema.add("n_words", "long").add("n_removed", "long")
     dealt = docs.withColumn(BUCKET, bucket_column(F.col("doc_id"), buckets))
-    cut = _cutter(n, block_bits(docs), docs.columns, rejoin, counts)
+    cut = _cutter(n, docs.columns, rejoin, counts)
     return dealt.groupBy(BUCKET).cogroup(repeated.groupBy("bucket")).applyInArrow(cut, schema)
 
 
