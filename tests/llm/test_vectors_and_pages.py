@@ -71,6 +71,15 @@ def test_copies_of_an_article_are_no_template(spark):
     assert texts[41] == "Other story 1"
 
 
+def test_template_text_is_known_by_its_place(spark):
+    line = "<div>Shared line</div>"
+    rows = [page("a.example", i, f"<section><div>Own text {i}</div>{line if i == 2 else ''}</section>") for i in range(12)]
+    rows[0] = (*rows[0][:2], rows[0][2].replace(line, ""))
+    rows[1] = (*rows[1][:2], rows[1][2].replace(line, line * 2))
+    found = page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"Own text {i}" + "\nShared line" * (i == 2) for i in range(12)}
+
+
 def test_archives_round_trip(spark):
     r = random.Random(2)
     large = ["".join(r.choices("abcdé <>\r\n", k=1500)) for _ in range(3)]

@@ -1,20 +1,20 @@
 """Main text of web pages by deducing the template that pages of a host share.
 
 A page is read as tokens: tags, and stretches of text, each with the element
-around it.  Over all pages of a host, a token's occurrence vector says how
-often each page has it.  Tokens with equal vectors form an equivalence class;
-a class that enough pages have and that holds more than one token is part of
-the template, and the classes nest in the order of the elements.  What a page
-has between its template tokens are slots.  The slots of the article are its
-text; those of menus, footers, adverts, forms and the like are not.
+around it.  The tokens that most pages of a host have exactly once are the
+frame of its template.  Every text is told apart by the frame tokens before
+and after it: a text that most pages have at the same place is part of the
+template, also where a page lacks or repeats it, and the same text at another
+place is not.  What a page has besides are slots.  The slots of the article are
+its text; those of menus, footers, adverts, forms and the like are not.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -98,9 +98,32 @@ def elements(page: str) -> Iterator[tuple[str, str, str, bool, bool]]:
         yield "tag", name, token, bool(apart), main > 0
 
 
-def token_key(kind: str, inside: str, token: str) -> int:
-    """A signed 64-bit name of a token with the element around it."""
-    return xxhash.xxh3_64_intdigest(f"{kind} {inside} {' '.join(token.split())}") - (1 << 63)
+def token_key(kind: str, inside: str, token: str, apart: bool) -> int:
+    """A signed 64-bit name of a token with the element around it; odd for text that is not apart."""
+    name = xxhash.xxh3_64_intdigest(f"{kind} {inside} {' '.join(token.split())}") - (1 << 63)
+    return name | 1 if kind == "text" and not apart else name & ~1
+
+
+def places(tokens: list[int], frame: frozenset[int]) -> Iterator[tuple[int, ...]]:
+    """For each token that is text, its names with the frame token before it and with the one after it.
+
+    Either is enough to know a place by, since a page may lack the other.  A
+    frame token that a page repeats frames nothing there.
+    """
+    counts = Counter(t for t in tokens if t in frame)
+    after, following = [], 0
+    for token in reversed(tokens):
+        after.append(following)
+        if counts[token] == 1:
+            following = token
+    before = 0
+    for token, following in zip(tokens, reversed(after)):
+        if token & 1:
+            yield tuple(xxhash.xxh3_64_intdigest(x) - (1 << 63) for x in (f"{before} {token} -", f"- {token} {following}"))
+        else:
+            yield ()
+        if counts[token] == 1:
+            before = token
 
 
 def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,28 +138,38 @@ def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if kind == "text" and not apart:
                     shown.update(f"{' '.join(token.split())}\n")
                 if not in_main:
-                    tokens.append(token_key(kind, inside, token))
+                    tokens.append(token_key(kind, inside, token, apart))
             if tokens:
                 rows.append((host, shown.intdigest() - (1 << 63), np.array(tokens, np.int64).tobytes()))
         columns = [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.int64(), pa.binary()))]
         yield pa.RecordBatch.from_arrays(columns, names=["host", "shown", "tokens"])
 
 
-def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Part sums of the occurrence vectors' hashes, by host and token."""
-    names = ["host", "token", "low", "high", "pages"]
+def _part_sums(named: Iterator[tuple[str, Iterable[int]]]) -> pa.RecordBatch:
+    """How many pages have each name, by host; the name 0 counts the pages."""
+    sums: Counter[tuple[str, int]] = Counter()
+    for host, names in named:
+        sums.update((host, name) for name in names)
+        sums[host, 0] += 1
+    columns = [pa.array([k[0] for k in sums], pa.string()), pa.array([k[1] for k in sums], pa.int64()), pa.array(sums.values(), pa.int64())]
+    return pa.RecordBatch.from_arrays(columns, names=["host", "name", "pages"])
+
+
+def _single_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Part sums of the pages that have a token exactly once."""
     for batch in batches:
-        sums: dict[tuple[str, int], list[int]] = defaultdict(lambda: [0, 0, 0])
-        for host, shown, tokens in zip(*(c.to_pylist() for c in batch.columns)):
-            for token, n in Counter(np.frombuffer(tokens, np.int64).tolist()).items():
-                h = xxhash.xxh3_64_intdigest(f"{shown} {n}")
-                held = sums[host, token]
-                held[0] += h & 0xFFFFFFFF
-                held[1] += h >> 32
-                held[2] += 1
-            sums[host, 0][2] += 1
-        columns = [[k[0] for k in sums], [k[1] for k in sums], *([v[i] for v in sums.values()] for i in range(3))]
-        yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), *(pa.array(c, pa.int64()) for c in columns[1:])], names=names)
+        pages = zip(*(c.to_pylist() for c in batch.columns))
+        yield _part_sums((host, [t for t, n in Counter(np.frombuffer(tokens, np.int64).tolist()).items() if n == 1]) for host, tokens in pages)
+
+
+def _placed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Part sums of the pages that have a text at a place."""
+    for batch in batches:
+        pages = zip(*(c.to_pylist() for c in batch.columns))
+        yield _part_sums(
+            (host, {name for place in places(np.frombuffer(tokens, np.int64).tolist(), frozenset(frame)) for name in place})
+            for host, tokens, frame in pages
+        )
 
 
 def different_pages(pages: DataFrame) -> DataFrame:
@@ -148,56 +181,65 @@ def different_pages(pages: DataFrame) -> DataFrame:
     return saved(outlines.groupBy("host", "shown").agg(F.min("tokens").alias("tokens")), "page-outlines")
 
 
+def _common(parts: DataFrame, kind: str) -> DataFrame:
+    """``host`` and, in column ``kind``, the names that at least 8 different pages and 80% of the host's have."""
+    names = parts.groupBy("host", "name").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
+    names = saved(names, f"page-{kind}-names")
+    hosts = names.where("name = 0").select("host", F.col("pages").alias("host_pages"))
+    common = names.where("name <> 0").join(hosts, "host").where(F.col("pages") >= F.col("host_pages") * SHARE_OF_PAGES)
+    return saved(common.groupBy("host").agg(F.collect_list("name").alias(kind)), f"page-{kind}")
+
+
 def templates(pages: DataFrame) -> DataFrame:
-    """``host, template``: the tokens of each host's template.
+    """``host, frame, template``: each host's frame tokens, and the texts of its template by their places.
 
-    ``pages`` has ``host`` and ``html``.  A vector is summed up as a hash of
-    page and count, so vectors compare without being held.  A class counts if
-    at least 8 different pages and 80% of the host's have it; that bounds a
-    template by little more than the tokens of an average page.
+    ``pages`` has ``host`` and ``html``.  The share of pages asked for bounds
+    both by little more than the tokens of an average page.
     """
-    parts = different_pages(pages).mapInArrow(_occurrences, "host string, token long, low long, high long, pages long")
-    tokens = parts.groupBy("host", "token").agg(*[F.sum(c).alias(c) for c in ("low", "high", "pages")])
-    tokens = tokens.where((F.col("pages") >= LEAST_PAGES))
-    tokens = saved(tokens, "page-tokens")
-    hosts = tokens.where("token = 0").select("host", F.col("pages").alias("host_pages"))
-    common = tokens.where("token <> 0").join(hosts, "host").where(F.col("pages") >= F.col("host_pages") * SHARE_OF_PAGES)
-    classes = common.groupBy("host", "low", "high").agg(F.collect_list("token").alias("tokens")).where(F.size("tokens") > 1)
-    return saved(classes.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template")), "page-templates")
+    schema = "host string, name long, pages long"
+    outlines = different_pages(pages).select("host", "tokens")
+    frames = _common(outlines.mapInArrow(_single_tokens, schema), "frame")
+    texts = _common(outlines.join(frames, "host").select("host", "tokens", "frame").mapInArrow(_placed_texts, schema), "template")
+    return saved(frames.join(texts, "host"), "page-templates")  # small enough as a file to be sent to all pages
 
 
-def main_text(page: str, template: frozenset[int]) -> str:
+def main_text(page: str, frame: frozenset[int], template: frozenset[int]) -> str:
     """The blocks of the article, one a line.
 
     A page that marks its article has all of its text there; on others, text that belongs to the template is left out.
     """
-    found = [e for e in elements(page)]
+    found = list(elements(page))
     has_main = any(in_main for *_, in_main in found)
+    shared: set[int] = set()
+    if template and not has_main:
+        at = [i for i, e in enumerate(found) if not e[2].isspace()]
+        placed = places([token_key(*found[i][:4]) for i in at], frame)
+        shared = {i for i, place in zip(at, placed) if not template.isdisjoint(place)}
     blocks, block = [], []
-    for kind, inside, token, apart, in_main in found:
+    for i, (kind, inside, token, apart, in_main) in enumerate(found):
         if kind == "tag":
             if inside not in INLINE:
                 blocks.append("".join(block))
                 block = []
             elif inside == "br":
                 block.append(" ")
-        elif not apart and (in_main or (not has_main and token_key(kind, inside, token) not in template)):
+        elif not apart and (in_main or not has_main) and i not in shared:
             block.append(html.unescape(token))
     blocks.append("".join(block))
     return "\n".join(b for b in (" ".join(b.split()) for b in blocks) if b)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known: dict[str, frozenset[int]] = {}
+    known: dict[str, tuple[frozenset[int], frozenset[int]]] = {}
     for batch in batches:
-        page_ids, urls, hosts, pages, found = batch.columns
+        page_ids, urls, hosts, pages, frames, found = batch.columns
         texts = []
         for i, (host, page) in enumerate(zip(hosts.to_pylist(), pages.to_pylist())):
             if host not in known:
                 if len(known) > 1000:
                     known.clear()
-                known[host] = frozenset(found[i].as_py() or ())
-            texts.append(main_text(page or "", known[host]))
+                known[host] = frozenset(frames[i].as_py() or ()), frozenset(found[i].as_py() or ())
+            texts.append(main_text(page or "", *known[host]))
         yield pa.RecordBatch.from_arrays([page_ids, urls, pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
 
@@ -213,6 +255,6 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     without article text gives the empty string; repeated pages each give a row.
     """
     pages = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), "html")
-    joined = pages.join(templates(pages), "host", "left").select("page_id", "url", "host", "html", "template")
+    joined = pages.join(templates(pages), "host", "left").select("page_id", "url", "host", "html", "frame", "template")
     texts = joined.mapInArrow(_extract, joined.select("page_id", "url", F.lit("").alias("text")).schema)
     return texts.withColumn("n_chars", F.length("text").cast("long"))
