@@ -80,6 +80,12 @@ def test_template_text_is_known_by_its_place(spark):
     assert {r["page_id"]: r["text"] for r in found} == {i: f"Own text {i}" + "\nShared line" * (i == 2) for i in range(12)}
 
 
+def test_two_pages_make_a_template(spark):
+    rows = [page(host, i, f"<p>Own text {i}</p>") for i, host in enumerate(["a.example", "a.example", "b.example"])]
+    found = page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {0: "Own text 0", 1: "Own text 1", 2: "Shared line\nOwn text 2"}
+
+
 def test_archives_round_trip(spark):
     r = random.Random(2)
     large = ["".join(r.choices("abcdé <>\r\n", k=1500)) for _ in range(3)]

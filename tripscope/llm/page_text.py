@@ -53,7 +53,7 @@ INLINE = frozenset(
 OPEN_ENDED = frozenset("p li dt dd tr td th option".split())
 MAIN = ("article", "main")
 
-LEAST_PAGES = 8
+LEAST_PAGES = 2
 SHARE_OF_PAGES = 0.8
 
 
@@ -182,7 +182,7 @@ def different_pages(pages: DataFrame) -> DataFrame:
 
 
 def _common(parts: DataFrame, kind: str) -> DataFrame:
-    """``host`` and, in column ``kind``, the names that at least 8 different pages and 80% of the host's have."""
+    """``host`` and, in column ``kind``, the names that at least 2 different pages and 80% of the host's have."""
     names = parts.groupBy("host", "name").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
     names = saved(names, f"page-{kind}-names")
     hosts = names.where("name = 0").select("host", F.col("pages").alias("host_pages"))
