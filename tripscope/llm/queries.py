@@ -6,13 +6,32 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripscope.llm import bpe, fingerprints, language_id, mixing, ngram_join, page_text, repeated_text, sharding, topk_search, web_archives
+from tripscope.llm import (
+    bpe,
+    fingerprints,
+    language_id,
+    learned_partitions,
+    mixing,
+    ngram_join,
+    page_text,
+    prefix_tree,
+    repeated_text,
+    sharding,
+    token_alignment,
+    topk_search,
+    web_archives,
+)
 from tripscope.llm.tables import read
 
 
+def tokenizer_folder_file(name: str) -> str:
+    """The path of a file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def tokenizer_file() -> str:
-    """The byte-level BPE definition in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    """The byte-level BPE definition."""
+    return tokenizer_folder_file("byte_bpe_50k.json")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,3 +82,19 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.extract_main_text(read(spark, folder, "pages"))
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """About the twenty highest inner products of every twentieth embedding, found through learned partitions."""
+    return learned_partitions.search_embeddings(read(spark, folder, "embeddings"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document."""
+    files = map(tokenizer_folder_file, ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
+    return token_alignment.align_documents(read(spark, folder, "documents"), *files)
+
+
+def conversation_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """The tree of the beginnings that branched conversations share."""
+    return prefix_tree.conversation_tree(read(spark, folder, "conversations"))

@@ -22,9 +22,9 @@ QUERY_BLOCK_ROWS = 16_384
 SEED_ROWS = 256
 
 
-def matrix(vectors, width: int) -> np.ndarray:
-    """Integer vectors as rows, short ones filled up with zeros."""
-    out = np.zeros((len(vectors), width), dtype=np.int64)
+def matrix(vectors, width: int, kind: type = np.int64) -> np.ndarray:
+    """Vectors as rows of numbers of one kind, short ones filled up with zeros."""
+    out = np.zeros((len(vectors), width), dtype=kind)
     for row, v in zip(out, vectors):
         row[: len(v)] = v
     return out
