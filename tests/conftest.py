@@ -12,12 +12,13 @@ TABLES = ["yellow_trips", "yellow_trips_drift", "book_lines", "partial_counts",
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .appName("tripscope-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

@@ -110,6 +110,40 @@ def test_centers_do_not_depend_on_how_the_input_is_stored(spark):
     assert np.allclose(one.centers, many.centers)
 
 
+def test_centers_do_not_depend_on_the_number_of_shuffle_partitions(spark, sf001):
+    vectors, before, fits = catalog.trip_vectors(spark, sf001), spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for n in ("4", "8", "200"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            fits.append(clustering.fit_kmeans(vectors, 5).centers)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert np.allclose(fits[0], fits[1]) and np.allclose(fits[0], fits[2])
+
+
+def test_a_vector_in_a_third_of_the_rows_stays_where_it_is(spark):
+    rng = np.random.default_rng(5)
+    points = [([1.0, 1.0],) if i % 3 == 0 else (rng.normal(0, 3, 2).tolist(),) for i in range(9000)]
+    rows = clustering.prepared(spark.createDataFrame(points, "features array<double>").repartition(8), partitions=8)
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) <= 1.2 * min(sizes)
+    centers, cost = clustering.moved_centers(rows, np.array([[1.0, 1.0], [-3.0, 0.0]]))
+    x = np.array([p[0] for p in points])
+    near = ((x[:, None] - [[1.0, 1.0], [-3.0, 0.0]]) ** 2).sum(axis=2)
+    assert np.allclose(centers, [x[near.argmin(axis=1) == c].mean(axis=0) for c in (0, 1)]) and np.isclose(cost, near.min(axis=1).sum())
+
+
+def test_a_center_without_rows_moves_to_a_farthest_row(spark):
+    df = spark.createDataFrame(BLOBS, "id string, features array<double>")
+    centers, _ = clustering.moved_centers(df, np.array([[0.0, 1.0], [500.0, 500.0]]))
+    assert centers[1].tolist() == [10.0, 0.0]
+
+
+def test_fewer_distinct_points_than_clusters(spark):
+    df = spark.createDataFrame([([1.0],), ([1.0],), ([4.0],)], "features array<double>")
+    assert clustering.fit_kmeans(df, 5).centers.tolist() == [[1.0], [4.0]]
+
+
 def test_label_agreement_counts_pairs_and_is_one_for_clear_clusters(spark):
     points = [(i, [float(100 * (i % 3)), float(i % 2)]) for i in range(60)]
     rows = clustering.label_agreement(spark.createDataFrame(points, "id int, features array<double>"), 3, (1, 2), (2, 4))

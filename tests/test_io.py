@@ -73,15 +73,20 @@ def single_file(df, path):
     df.toPandas().to_parquet(path, index=False, coerce_timestamps="us", allow_truncated_timestamps=True)
 
 
-def test_landing_refuses_an_existing_target(spark, tmp_path):
-    src, target = str(tmp_path / "src"), str(tmp_path / "lake")
-    os.makedirs(src)
-    single_file(raw_month(spark, 7), f"{src}/yellow_tripdata_2023-07.parquet")
-    single_file(raw_month(spark, 8), f"{src}/other_2023-08.parquet")
-    landed = lake.land_raw_files(spark, src, target)
-    assert landed.count() == 3
-    with pytest.raises(Exception):
-        lake.land_raw_files(spark, src, target)
+def test_landing_takes_only_whole_month_files_and_never_an_existing_target(spark, tmp_path):
+    src, target = tmp_path / "src", str(tmp_path / "lake")
+    src.mkdir()
+    good, other, short = (str(src / f"{name}.parquet") for name in ("yellow_tripdata_2023-07", "other_2023-08", "yellow_tripdata_2023-09"))
+    single_file(raw_month(spark, 7), good)
+    single_file(raw_month(spark, 8), other)
+    single_file(raw_month(spark, 9).drop("Airport_fee"), short)
+    for files_given, reason in (([good, other], "other_2023-08"), ([good, short], "Airport_fee"), ([], "not month files")):
+        with pytest.raises(ValueError, match=reason):
+            lake.land_raw_files(spark, files_given, target)
+        assert not os.path.exists(target)
+    assert lake.land_raw_files(spark, [good], target).exceptAll(raw_month(spark, 7)).isEmpty()
+    with pytest.raises(Exception, match="already exists"):
+        lake.land_raw_files(spark, [good], target)
     assert spark.read.parquet(target).count() == 3
 
 
@@ -130,7 +135,56 @@ def test_publish_to_a_warehouse_folder(spark, tmp_path):
     wh = lake.Warehouse(folder=str(tmp_path / "wh"))
     out = lake.publish_tables(spark, {"k_score": spark.range(3), "cluster": spark.range(1)}, wh)
     assert sorted((r.table_name, r.rows) for r in out.collect()) == [("cluster", 1), ("k_score", 3)]
-    assert spark.read.parquet(str(tmp_path / "wh" / "k_score")).count() == 3
+    opened = wh.read(spark, "k_score")
+    assert opened.count() == 3
+    wh.publish(spark.range(9), "k_score")
+    assert opened.count() == 3 and wh.read(spark, "k_score").count() == 9  # who has opened the old table reads on
+
+
+def fails(df):
+    """``df`` with a row on which writing stops."""
+    return df.withColumn("total_amount", F.when(F.col("total_amount") > 0, F.raise_error(F.lit("stop"))).cast("double"))
+
+
+def test_a_stop_while_a_month_is_replaced_leaves_the_old_month(spark, tmp_path):
+    table = str(tmp_path / "trips")
+    lake.append_trip_month(spark, raw_month(spark, 7), table, "2023-07")
+    before = lake.append_trip_month(spark, raw_month(spark, 8, 2), table, "2023-08")
+    with pytest.raises(Exception, match="stop"):
+        lake.append_trip_month(spark, fails(raw_month(spark, 8, 9)), table, "2023-08")
+    after = trips_plan.read_trip_table(spark, table)
+    assert after.count() == before.count() == 5 and after.exceptAll(before).isEmpty()
+
+
+def test_a_whole_table_replaces_all_batches(spark, tmp_path):
+    table = str(tmp_path / "trips")
+    lake.append_trip_month(spark, raw_month(spark, 7), table, "2023-07")
+    assert trips_plan.write_trip_table(spark, raw_month(spark, 8, 2), table).count() == 2
+    assert lake.append_trip_month(spark, raw_month(spark, 9, 4), table, "2023-09").count() == 6
+    assert trips_plan.write_trip_table(spark, raw_month(spark, 8, 1), table).count() == 1
+    assert lake.append_trip_month(spark, raw_month(spark, 7), table, "2023-07").count() == 4
+
+
+def test_streams_with_their_own_checkpoints_share_a_table(spark, tmp_path):
+    table = str(tmp_path / "trips")
+    for name, n in (("a", 4), ("b", 3)):
+        raw_month(spark, 9, n).write.parquet(str(tmp_path / name))
+        stream = streaming.read_stream(spark, str(tmp_path / name))
+        streaming.run_available(streaming.stream_transform_trips(stream, table, str(tmp_path / f"checkpoint-{name}")))
+    assert trips_plan.read_trip_table(spark, table).count() == 7
+
+
+def test_a_saved_model_never_mixes_with_an_older_one(spark, sf0001, tmp_path):
+    model = segments.fit_reduction(catalog.derived_trips(spark, sf0001))
+    segments.with_centers(model, np.ones((2, 5))).save(spark, str(tmp_path / "m"))
+    model.save(spark, str(tmp_path / "m"))
+    assert segments.SegmentModel.load(spark, str(tmp_path / "m")).centers is None
+
+
+def test_an_earlier_kmeans_result_stays_readable(spark, sf0001):
+    first = catalog.kmeans_fit(spark, sf0001)
+    catalog.kmeans_fit(spark, sf0001)
+    assert first.count() == 5
 
 
 def test_months_and_streams_append_to_a_table_written_whole(spark, tmp_path):

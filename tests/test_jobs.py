@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tripscope.plans import catalog, lake
+from tripscope.plans.trips import read_trip_table
 
 
 def test_segment_trips_publishes_consistent_tables(spark, sf001, tmp_path):
@@ -15,10 +16,10 @@ def test_segment_trips_publishes_consistent_tables(spark, sf001, tmp_path):
     cleaned = catalog.cleaned_raw_trips(spark, sf001).count()
     assert summary["transformed_data"] == cleaned == summary["clustered_data"]
     assert summary["correlation"] == 324 and summary["pca_variance"] == 10 and summary["k_score"] == 9
-    trips = spark.read.parquet(f"{run}/transformed-data")
+    trips = read_trip_table(spark, f"{run}/transformed-data")
     labels = spark.read.parquet(f"{run}/clustered-data")
     assert trips.join(labels, "id").count() == cleaned
-    sample = spark.read.parquet(f"{run}/warehouse/cluster")
+    sample = lake.Warehouse(folder=f"{run}/warehouse").read(spark, "cluster")
     sizes = {r.cluster: r["count"] for r in labels.groupBy("cluster").count().collect()}
     kept = {r.cluster: r["count"] for r in sample.groupBy("cluster").count().collect()}
     assert kept == {c: min(1000, n) for c, n in sizes.items()}

@@ -111,7 +111,7 @@ def test_samples_hold_at_most_1000_whole_trips_a_cluster_and_replace_the_publish
     sizes = [r["count"] for r in sample.groupBy("cluster").count().collect()]
     assert len(sizes) == 5 and max(sizes) <= 1000
     assert sample.columns[0] == "id" and sample.columns[-1] == "cluster" and len(sample.columns) == 36
-    published = spark.read.parquet(f"{published_root(spark)}/warehouse/cluster")
+    published = catalog.warehouse(spark).read(spark, "cluster")
     assert published.exceptAll(sample).isEmpty() and published.count() == sample.count()
 
 

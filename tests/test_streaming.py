@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripscope import streaming
+from tripscope.plans.trips import read_trip_table
 from tripscope.schema import RAW_TRIP_SCHEMA
 from tripscope.sources import published
 
@@ -36,7 +37,7 @@ def test_trip_stream_appends_once_across_restarts(spark, tmp_path):
     land(trips(spark, 9, 3), src, "b")
     streaming.run_available(streaming.stream_transform_trips(streaming.read_stream(spark, src, None, RAW_TRIP_SCHEMA), table, ck))
     streaming.run_available(streaming.stream_transform_trips(streaming.read_stream(spark, src, None, RAW_TRIP_SCHEMA), table, ck))
-    out = spark.read.parquet(table)
+    out = read_trip_table(spark, table)
     assert out.count() == 7 and out.select("id").distinct().count() == 7
 
 

@@ -1,10 +1,10 @@
 """k-means fitting, nearest-center assignment, WCSS and silhouette.
 
-Fitting uses MLlib's distributed k-means (``k-means||`` initialization,
-Lloyd iterations); only the k centers reach the driver.  Assignment, WCSS
-and the silhouette are column expressions with the centers as literals, so
-scoring stays in generated code and needs no model broadcast beyond k x d
-numbers.
+Fitting starts from the best of several runs on a bounded set of points and
+then moves the centers by aggregations over all rows; besides that set, only
+sums for each center reach the driver.  Assignment, WCSS and the silhouette are
+column expressions with the centers as literals, so all of it stays in
+generated code.
 """
 
 from __future__ import annotations
@@ -17,12 +17,11 @@ from itertools import combinations
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
+SEEDING_POINTS = 10_000
 
 
 def assemble_vector(df: DataFrame, cols: Sequence[str], out: str = "vector") -> DataFrame:
@@ -133,30 +132,89 @@ def silhouette(df: DataFrame, col: str = "features", cluster: str = "cluster") -
     return float(scored.select(F.avg(s).alias("s")).first()["s"])
 
 
-def fit_partitions(df: DataFrame) -> int:
-    """Partitions of the rows a fit works on: the session's number of shuffle partitions."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def prepared(df: DataFrame, col: str = "features", partitions: int | None = None) -> DataFrame:
-    """``col`` and its MLlib vector ``v``, dealt by a hash of the values and sorted.
-
-    MLlib draws its starting centers by partition and position, so rows placed
-    by their values alone give the same centers however the input is stored.
-    """
-    rows = df.select(F.col(col), array_to_vector(F.col(col)).alias("v"))
-    return rows.repartition(partitions or fit_partitions(df), F.col(col)).sortWithinPartitions(col)
+    """Only ``col``, as every iteration reads it; dealt anew in ``partitions`` equal parts if asked for."""
+    rows = df.select(col)
+    return rows.repartition(partitions) if partitions else rows
 
 
 @dataclass(frozen=True)
 class KMeansFit:
-    """Centers renumbered in sorted order, and MLlib's training cost."""
+    """Centers in sorted order, the summed squared distances at the last step, and the steps taken."""
 
     centers: np.ndarray
     training_cost: float
     iterations: int
 
 
+def seeding_points(rows: DataFrame, col: str, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """About ``SEEDING_POINTS`` distinct points, in sorted order, and how many rows have each.
+
+    Points are chosen by a hash of their values, so neither storage nor the
+    number of partitions matters; if there are no more, all are taken.
+    """
+    distinct = rows.agg(F.approx_count_distinct(col)).first()[0]
+    chosen = rows.where(F.pmod(F.xxhash64(F.lit(seed), F.col(col)), F.lit(max(1, distinct))) < SEEDING_POINTS)
+    found = chosen.groupBy(col).count().collect()
+    points = np.array([r[0] for r in found], dtype=float).reshape(len(found), -1)
+    order = np.lexsort(points.T[::-1]) if len(found) else np.zeros(0, int)
+    return points[order], np.array([r[1] for r in found], dtype=float)[order]
+
+
+def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Squared distance of every point to every center."""
+    return sum((x[:, None] - c) ** 2 for x, c in zip(points.T, centers.T))
+
+
+def starting_centers(points: np.ndarray, weights: np.ndarray, k: int, seed: int, starts: int = 8) -> np.ndarray:
+    """The best of several k-means runs on weighted points; fewer than ``k`` centers only if there are fewer points.
+
+    Each run draws its centers in turn, with a chance in proportion to weight
+    and squared distance from those drawn before.
+    """
+    if len(points) <= k:
+        return points
+    random = np.random.default_rng(seed)
+    best, lowest = points[:k], np.inf
+    for _ in range(starts):
+        centers = points[random.choice(len(points), 1, p=weights / weights.sum())]
+        while len(centers) < k:
+            away = weights * squared_distances(points, centers).min(axis=1)
+            centers = np.vstack([centers, points[random.choice(len(points), p=away / away.sum())]])
+        cost = np.inf
+        for _ in range(30):
+            distance, before = squared_distances(points, centers), cost
+            label, cost = distance.argmin(axis=1), float(weights @ distance.min(axis=1))
+            if cost >= before * (1 - 1e-9):
+                break
+            held = np.bincount(label, weights, k)
+            sums = np.stack([np.bincount(label, weights * x, k) for x in points.T], axis=1)
+            centers = np.where(held[:, None] > 0, sums / np.maximum(held, 1e-300)[:, None], centers)
+        if cost < lowest:
+            best, lowest = centers, cost
+    return best
+
+
+def moved_centers(rows: DataFrame, centers: np.ndarray, col: str = "features") -> tuple[np.ndarray, float]:
+    """The mean of the rows nearest to each center, and the sum of squared distances to the centers given.
+
+    A center without rows moves to one of the rows that are farthest from their own.
+    """
+    apart = rows.select(F.col(col).alias("point"), F.array(*[squared_distance(F.col(col), c) for c in centers]).alias("all"))
+    near = apart.withColumn("distance", F.array_min("all")).withColumn("cluster", F.array_position("all", F.col("distance")) - 1)
+    sums = [F.sum(F.col("point").getItem(i)).alias(f"s{i}") for i in range(centers.shape[1])]
+    found = near.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.sum("distance").alias("cost"), *sums).collect()
+    moved, empty = centers.copy(), set(range(len(centers)))
+    for r in found:
+        moved[r["cluster"]] = [r[f"s{i}"] / r["n"] for i in range(centers.shape[1])]
+        empty.discard(r["cluster"])
+    if empty:
+        farthest = near.orderBy(F.col("distance").desc(), "point").select("point").limit(len(empty)).collect()
+        for cluster, row in zip(sorted(empty), farthest):
+            moved[cluster] = row["point"]
+    return moved, float(sum(r["cost"] for r in found))
+
+
 def fit_kmeans(
     df: DataFrame,
     k: int,
@@ -167,32 +225,37 @@ def fit_kmeans(
 ) -> KMeansFit:
     """Euclidean k-means on an array column; centers sorted so labels are repeatable.
 
-    The vectors are persisted (memory and disk) for the iterations and
-    released afterwards; a lost block is recomputed from lineage.
+    The rows are persisted (memory and disk) for the iterations and released
+    afterwards; a lost block is recomputed from lineage.
     """
     rows = prepared(df, col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return fit_prepared(rows, k, seed, max_iter, tol)
+        return fit_prepared(rows, k, seed, max_iter, tol, col)
     finally:
         rows.unpersist()
 
 
-def fit_prepared(rows: DataFrame, k: int, seed: int | None = DEFAULT_SEED, max_iter: int = 20, tol: float = 1e-4) -> KMeansFit:
-    """k-means on rows from ``prepared`` that the caller has persisted."""
+def fit_prepared(
+    rows: DataFrame, k: int, seed: int | None = DEFAULT_SEED, max_iter: int = 20, tol: float = 1e-4, col: str = "features"
+) -> KMeansFit:
+    """k-means on rows from ``prepared`` that the caller has persisted.
+
+    Each step is one aggregation that shuffles at most ``k`` rows a partition,
+    so equal vectors are as good as any others.
+    """
     if k < 2:
         raise ValueError("k-means needs k >= 2")
-    km = KMeans(
-        k=k,
-        featuresCol="v",
-        predictionCol="p",
-        maxIter=max_iter,
-        tol=tol,
-        seed=DEFAULT_SEED if seed is None else seed,
-    )
-    model = km.fit(rows)
-    centers = np.array([np.asarray(c, dtype=float) for c in model.clusterCenters()])
-    order = np.lexsort(centers.T[::-1])
-    return KMeansFit(centers[order], float(model.summary.trainingCost), int(model.summary.numIter))
+    seed = DEFAULT_SEED if seed is None else seed
+    centers = starting_centers(*seeding_points(rows, col, seed), k, seed)
+    if not len(centers):
+        raise ValueError("k-means needs at least one row")
+    cost = step = 0
+    for step in range(1, max_iter + 1):
+        before = centers
+        centers, cost = moved_centers(rows, before, col)
+        if ((centers - before) ** 2).sum(axis=1).max() <= tol**2:
+            break
+    return KMeansFit(centers[np.lexsort(centers.T[::-1])], float(cost), step)
 
 
 def label_agreement(df: DataFrame, k: int, seeds: Sequence[int], partitions: Sequence[int], col: str = "features") -> list[tuple]:
@@ -207,7 +270,7 @@ def label_agreement(df: DataFrame, k: int, seeds: Sequence[int], partitions: Seq
     for parts in partitions:
         rows = prepared(df, col, parts).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            fits |= {(seed, parts): fit_prepared(rows, k, seed) for seed in seeds}
+            fits |= {(seed, parts): fit_prepared(rows, k, seed, col=col) for seed in seeds}
         finally:
             rows.unpersist()
     runs = sorted(fits)
@@ -230,11 +293,7 @@ def label_agreement(df: DataFrame, k: int, seeds: Sequence[int], partitions: Seq
 
 
 def distinct_points_at_least(rows: DataFrame, n: int, col: str = "features") -> bool:
-    """Whether ``col`` holds at least ``n`` distinct points.
-
-    Rows from ``prepared`` have equal points in one partition, so they are
-    counted without a shuffle and only until ``n`` are found.
-    """
+    """Whether ``col`` holds at least ``n`` distinct points."""
     return len(rows.select(col).distinct().limit(n).collect()) >= n
 
 
@@ -251,7 +310,7 @@ def k_sweep(
 ) -> list[tuple[int, float, float]]:
     """(k, wcss, silhouette) for every k from ``k_start`` to ``k_end`` inclusive, on the same rows.
 
-    All fits share one persisted copy of the rows, in ``partitions`` parts.
+    All fits share one persisted copy of the rows, in ``partitions`` parts if given.
     WCSS is recomputed on the final centers; the silhouette uses the
     nearest-final-center labels.
     """
@@ -264,7 +323,7 @@ def k_sweep(
             )
 
         def score(k: int) -> tuple[int, float, float]:
-            fit = fit_prepared(rows, k, seed, max_iter, tol)
+            fit = fit_prepared(rows, k, seed, max_iter, tol, col)
             _, cost = wcss(rows, fit.centers, col)
             idx, _ = nearest_center(F.col(col), fit.centers)
             labelled = rows.select(col, idx.alias("cluster"))

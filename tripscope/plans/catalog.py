@@ -39,6 +39,7 @@ from tripscope.schema import CLUSTER_FEATURES, DROPOFF, PICKUP, RAW_TRIP_COLUMNS
 from tripscope.session import new_run_folder, published_root, table_path
 from tripscope.sources import files
 from tripscope.sources.files import conform_raw_trips
+from tripscope.sources.published import replace_published
 from tripscope.sources.sinks import sink_parquet
 
 
@@ -360,11 +361,10 @@ def apply_scaler_new_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def project_new_month(spark: SparkSession, folder: str) -> DataFrame:
-    """The new month reduced with the components fitted on earlier months; the model is kept."""
+    """The new month reduced with the components fitted on earlier months; the reduction is kept."""
     run = new_run_folder(spark, "project_new_month")
-    model = segments.fit_reduction(derived_trips(spark, folder))
-    model.save(spark, f"{published_root(spark)}/model")
-    kept = segments.SegmentModel.load(spark, f"{published_root(spark)}/model")
+    segments.fit_reduction(derived_trips(spark, folder)).save(spark, f"{published_root(spark)}/reduction")
+    kept = segments.SegmentModel.load(spark, f"{published_root(spark)}/reduction")
     sink_parquet(kept.reduce(new_month_trips(spark, folder)), f"{run}/new_month_features")
     return spark.read.parquet(f"{run}/new_month_features")
 
@@ -455,19 +455,17 @@ def rank_within_cluster(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kmeans_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Five k-means centers over all trip vectors with their sizes; the model is kept."""
+    """Five k-means centers over all trip vectors with their sizes; the centers are kept."""
     run = new_run_folder(spark, "kmeans_fit")
     vecs = trip_vectors(spark, folder)
     fit = clustering.fit_kmeans(vecs, 5)
-    centers = spark.createDataFrame(
-        [(i, [float(v) for v in c]) for i, c in enumerate(fit.centers)], "cluster int, center array<double>"
-    )
-    sink_parquet(centers, f"{published_root(spark)}/kmeans_centers")
     idx, _ = clustering.nearest_center(F.col("features"), fit.centers)
     sizes = vecs.groupBy(idx.alias("cluster")).agg(F.count(F.lit(1)).alias("size"))
-    return spark.read.parquet(f"{published_root(spark)}/kmeans_centers").join(sizes, "cluster", "left").select(
-        "cluster", "center", F.coalesce(F.col("size"), F.lit(0)).cast("long").alias("size")
-    )
+    centers = [(i, [float(v) for v in c]) for i, c in enumerate(fit.centers)]
+    table = spark.createDataFrame(centers, "cluster int, center array<double>").join(sizes, "cluster", "left")
+    sink_parquet(table.select("cluster", "center", F.coalesce("size", F.lit(0)).cast("long").alias("size")), f"{run}/centers")
+    replace_published(spark.read.parquet(f"{run}/centers"), f"{published_root(spark)}/kmeans_centers")
+    return spark.read.parquet(f"{run}/centers")
 
 
 def cluster_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -513,37 +511,30 @@ def cluster_raw_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Raw trips to a segment per trip: clean, standardize, reduce, k-means (k=5)."""
     run = new_run_folder(spark, "cluster_raw_trips")
     trips = trip_jobs.write_trip_table(spark, read_table(spark, folder, "yellow_trips"), f"{run}/trips")
-    model = segments.fit_reduction(trips)
-    sink_parquet(model.reduce(trips), f"{run}/pca_features")
-    features = spark.read.parquet(f"{run}/pca_features")
-    _, labels = segments.cluster_vectors(features, 5)
-    sink_parquet(labels, f"{run}/clustered_data")
-    return spark.read.parquet(f"{run}/clustered_data")
+    return segments.segment_trips(trips, run)[1]
 
 
 def cluster_sample_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     """Up to 1000 full trip rows per k-means segment of the same run, smallest ids."""
     run = new_run_folder(spark, "cluster_sample_kmeans")
     trips = trip_jobs.write_trip_table(spark, read_table(spark, folder, "yellow_trips"), f"{run}/trips")
-    model = segments.fit_reduction(trips)
-    sink_parquet(model.reduce(trips), f"{run}/pca_features")
-    _, labels = segments.cluster_vectors(spark.read.parquet(f"{run}/pca_features"), 5)
-    sink_parquet(labels, f"{run}/clustered_data")
-    sample = segments.cluster_sample(trips, spark.read.parquet(f"{run}/clustered_data"), 1000)
-    return published_sample(spark, sample, run)
+    _, labels = segments.segment_trips(trips, run)
+    return published_sample(spark, segments.cluster_sample(trips, labels, 1000), run)
+
+
+def published_model(spark: SparkSession, folder: str, run: str) -> segments.SegmentModel:
+    """The segment model fitted on the trips of earlier months, published and read back."""
+    trips = trip_jobs.write_trip_table(spark, read_table(spark, folder, "yellow_trips"), f"{run}/trips")
+    segments.segment_trips(trips, run)[0].save(spark, f"{published_root(spark)}/model")
+    return segments.SegmentModel.load(spark, f"{published_root(spark)}/model")
 
 
 def score_new_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The new month cleaned and labelled with the segment model of earlier months."""
     run = new_run_folder(spark, "score_new_trips")
-    trips = trip_jobs.write_trip_table(spark, read_table(spark, folder, "yellow_trips"), f"{run}/trips")
-    model = segments.fit_reduction(trips)
-    sink_parquet(model.reduce(trips), f"{run}/pca_features")
-    centers, _ = segments.cluster_vectors(spark.read.parquet(f"{run}/pca_features"), 5)
-    segments.with_centers(model, centers).save(spark, f"{published_root(spark)}/model")
-    kept = segments.SegmentModel.load(spark, f"{published_root(spark)}/model")
+    model = published_model(spark, folder, run)
     new = trip_jobs.write_trip_table(spark, read_table(spark, folder, "yellow_trips_drift"), f"{run}/new_trips")
-    return kept.label(new)
+    return model.label(new)
 
 
 # ---------------------------------------------------------------- files, lake and warehouse
@@ -582,10 +573,9 @@ def check_raw_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_to_lake(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw trip file landed in a fresh lake folder and read back."""
+    """The raw trip file landed in a fresh lake folder and read back; any other file is refused."""
     run = new_run_folder(spark, "ingest_to_lake")
-    files.ingest_to_lake(read_table(spark, folder, "yellow_trips"), f"{run}/raw-data")
-    return spark.read.parquet(f"{run}/raw-data")
+    return lake.land_raw_files(spark, [table_path(folder, "yellow_trips")], f"{run}/raw-data", names=r"yellow_trips\.parquet")
 
 
 def append_trip_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -721,14 +711,9 @@ def stream_merge_counts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_score_trips(spark: SparkSession, folder: str) -> DataFrame:
     """New-month trips streamed in and labelled with the model fitted on earlier months."""
     run = new_run_folder(spark, "stream_score_trips")
-    trips = trip_jobs.write_trip_table(spark, read_table(spark, folder, "yellow_trips"), f"{run}/trips")
-    model = segments.fit_reduction(trips)
-    sink_parquet(model.reduce(trips), f"{run}/pca_features")
-    centers, _ = segments.cluster_vectors(spark.read.parquet(f"{run}/pca_features"), 5)
-    segments.with_centers(model, centers).save(spark, f"{published_root(spark)}/model")
-    kept = segments.SegmentModel.load(spark, f"{published_root(spark)}/model")
+    model = published_model(spark, folder, run)
     raw = _stream_source(spark, folder, "yellow_trips_drift")
-    streaming.run_available(streaming.stream_score_trips(raw, kept, f"{run}/scored", f"{run}/checkpoint"))
+    streaming.run_available(streaming.stream_score_trips(raw, model, f"{run}/scored", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/scored")
 
 

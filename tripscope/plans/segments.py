@@ -3,7 +3,7 @@
 A ``SegmentModel`` holds everything fitted on earlier months -- feature
 means and deviations, principal components, the number kept and the
 k-means centers -- as small driver-side arrays.  It is saved as three tiny
-Parquet tables, and scoring new trips with it is a plain projection, usable
+tables that change together, and scoring new trips with it is a plain projection, usable
 in batch and streaming queries alike.
 """
 
@@ -20,8 +20,15 @@ from pyspark.sql import functions as F
 
 from tripscope.operators import clustering, decomposition, sampling, stats
 from tripscope.schema import CLUSTER_FEATURES, CORRELATION_FEATURES
+from tripscope.sources.published import read_version, write_version
 from tripscope.sources.sinks import sink_parquet
-from tripscope.sources.files import read_if_present
+
+#: The tables of a stored model.
+MODEL = {
+    "scaler": "feature string, position bigint, mean double, stddev double",
+    "components": "component bigint, position bigint, loading double, eigenvalue double, kept boolean",
+    "centers": "cluster int, center array<double>",
+}
 
 
 @dataclass(frozen=True)
@@ -62,34 +69,25 @@ class SegmentModel:
         return reduce(add, terms, F.lit(0.0))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the scaler, components and centers as Parquet tables under ``path``."""
+        """Publish the scaler, components and centers at ``path`` together, so an earlier model never mixes in."""
         scaler = [
             (f, i + 1, float(m), float(s))
             for i, (f, m, s) in enumerate(zip(self.moments.features, self.moments.mean, self.moments.std))
         ]
-        sink_parquet(
-            spark.createDataFrame(scaler, "feature string, position bigint, mean double, stddev double"),
-            f"{path}/scaler",
-        )
         comps = [
             (k + 1, j + 1, float(self.pca.components[k, j]), float(self.pca.eigenvalues[k]), k < self.n_components)
             for k in range(self.pca.components.shape[0])
             for j in range(self.pca.components.shape[1])
         ]
-        sink_parquet(
-            spark.createDataFrame(
-                comps, "component bigint, position bigint, loading double, eigenvalue double, kept boolean"
-            ),
-            f"{path}/components",
-        )
-        if self.centers is not None:
-            cs = [(i, [float(v) for v in c]) for i, c in enumerate(self.centers)]
-            sink_parquet(spark.createDataFrame(cs, "cluster int, center array<double>"), f"{path}/centers")
+        centers = [] if self.centers is None else [(i, [float(v) for v in c]) for i, c in enumerate(self.centers)]
+        tables = {name: spark.createDataFrame(rows, MODEL[name]) for name, rows in zip(MODEL, (scaler, comps, centers))}
+        write_version(tables, path).put_in_place()
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SegmentModel:
-        """Read a model written by ``save``."""
-        scaler = sorted(spark.read.parquet(f"{path}/scaler").collect(), key=lambda r: r["position"])
+        """The model that was saved last at ``path``."""
+        stored = {name: df.collect() for name, df in read_version(spark, path, list(MODEL)).items()}
+        scaler = sorted(stored["scaler"], key=lambda r: r["position"])
         features = tuple(r["feature"] for r in scaler)
         d = len(features)
         moments = stats.Moments(
@@ -99,20 +97,16 @@ class SegmentModel:
             np.array([r["stddev"] for r in scaler]),
             np.zeros((d, d)),
         )
-        rows = spark.read.parquet(f"{path}/components").collect()
         comps = np.zeros((d, d))
         eig = np.zeros(d)
         n = 0
-        for r in rows:
+        for r in stored["components"]:
             comps[r["component"] - 1, r["position"] - 1] = r["loading"]
             eig[r["component"] - 1] = r["eigenvalue"]
             if r["kept"]:
                 n = max(n, r["component"])
-        stored = read_if_present(spark, f"{path}/centers")
-        centers = None
-        if stored is not None:
-            centers = np.array([r["center"] for r in sorted(stored.collect(), key=lambda r: r["cluster"])])
-        return cls(moments, decomposition.PcaFit(features, comps, eig), n, centers)
+        centers = np.array([r["center"] for r in sorted(stored["centers"], key=lambda r: r["cluster"])])
+        return cls(moments, decomposition.PcaFit(features, comps, eig), n, centers if len(centers) else None)
 
 
 def fit_reduction(trips: DataFrame, threshold: float = 0.9) -> SegmentModel:
@@ -154,7 +148,8 @@ def score_k_range(
     distinct points.  The WCSS is that of the sample and is not scaled up.
     """
     sample = sampling.bernoulli_sample(features, fraction, "id", seed)
-    partitions = math.ceil(clustering.fit_partitions(features) * min(1.0, fraction))
+    shuffled = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = math.ceil(shuffled * min(1.0, fraction))
     return score_k_all(sample, k_start, k_end, seed, partitions)
 
 
@@ -206,6 +201,15 @@ def cluster_vectors(features: DataFrame, k: int = 5, seed: int = clustering.DEFA
     return fit.centers, features.select("id", idx.alias("cluster"))
 
 
+def segment_trips(trips: DataFrame, folder: str, k: int = 5) -> tuple[SegmentModel, DataFrame]:
+    """The model fitted on stored trips, and their ``id, cluster`` labels, stored below ``folder``."""
+    spark, model = trips.sparkSession, fit_reduction(trips)
+    sink_parquet(model.reduce(trips), f"{folder}/pca_features")
+    centers, labels = cluster_vectors(spark.read.parquet(f"{folder}/pca_features"), k)
+    sink_parquet(labels, f"{folder}/clustered_data")
+    return with_centers(model, centers), spark.read.parquet(f"{folder}/clustered_data")
+
+
 def with_centers(model: SegmentModel, centers: np.ndarray) -> SegmentModel:
     """The same reduction with k-means centers attached."""
     return replace(model, centers=centers)

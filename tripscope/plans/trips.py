@@ -5,15 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripscope.operators.cleaning import clean_trips, quarantine_trips
 from tripscope.operators.features import derive_trip_columns
 from tripscope.schema import RAW_TRIP_COLUMNS, TRIP_COLUMNS
 from tripscope.sources.files import conform_raw_trips
+from tripscope.sources.published import read_parts, replace_part
 from tripscope.sources.sinks import sink_parquet
 
-BATCH = "batch"
 FIRST_BATCH = "first"
 
 
@@ -31,18 +30,16 @@ def transform_trips(raw: DataFrame, key_cols: Sequence[str] | None = None) -> Da
 def write_batch(rows: DataFrame, table: str, batch: str, replace_table: bool = False) -> None:
     """Write ``rows`` as batch ``batch`` of the trip table at ``table``.
 
-    Every writer uses this layout, a folder for each batch, so all see each
-    other's rows.  Only the same batch is replaced, or with ``replace_table``
-    the whole table.
+    Every writer uses this, so all see each other's rows.  Only the same batch
+    is replaced, or with ``replace_table`` the whole table; a stop before the
+    end leaves what was there.
     """
-    mode = "static" if replace_table else "dynamic"
-    labelled = rows.withColumn(BATCH, F.lit(batch))
-    labelled.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(BATCH).parquet(table)
+    replace_part(rows, table, batch, alone=replace_table)
 
 
 def read_trip_table(spark: SparkSession, table: str) -> DataFrame:
-    """All batches of the trip table, without the batch column."""
-    return spark.read.parquet(table).select(*TRIP_COLUMNS)
+    """All batches of the trip table."""
+    return read_parts(spark, table).select(*TRIP_COLUMNS)
 
 
 def write_trip_table(

@@ -1,37 +1,27 @@
 """Where jobs keep the tables they write between steps.
 
 Intermediate tables go under the shared folder the cluster names in
-``spark.checkpoint.dir``.  Only a local session without that setting gets a
-folder of its own, made once per process.
+``spark.checkpoint.dir``.  A local session without that setting keeps them below
+its warehouse folder.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-_LOCAL_ROOT: dict[str, str] = {}
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, set for local sessions only when unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        root = root.rstrip("/")
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(root)
-        return root
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs need a shared folder for the tables they write between steps"
-        )
-    if master not in _LOCAL_ROOT:
-        _LOCAL_ROOT[master] = tempfile.mkdtemp(prefix="tripscope-")
-    spark.sparkContext.setCheckpointDir(_LOCAL_ROOT[master])
-    return _LOCAL_ROOT[master]
+    context = spark.sparkContext
+    if context.getCheckpointDir():  # a folder of its own below the one that was set
+        return context.getCheckpointDir().rsplit("/", 1)[0]
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and not context.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for the tables they write between steps")
+    context.setCheckpointDir(root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints")
+    return checkpoint_root(spark)
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:

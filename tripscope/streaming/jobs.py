@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -42,14 +44,15 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
     return query
 
 
-def stream_transform_trips(raw: DataFrame, table: str, checkpoint: str, label: str = "stream") -> DataStreamWriter:
+def stream_transform_trips(raw: DataFrame, table: str, checkpoint: str, label: str | None = None) -> DataStreamWriter:
     """Clean and derive each arriving raw trip and append it to the trip table.
 
     Each row is handled on its own, so no state is kept.  A micro-batch becomes
     a batch of the table, named by ``label`` and its number, so one that runs
-    again after a failure replaces itself; streams that share a table need
-    labels of their own.
+    again after a failure replaces itself.  The label derives from the
+    checkpoint unless given, so streams can share a table.
     """
+    label = label or f"stream-{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}"
 
     def append(rows: DataFrame, number: int) -> None:
         write_batch(rows, table, f"{label}-{number}")
