@@ -143,3 +143,30 @@ def test_feature_drift_against_sorted_arrays(spark, sf001, earlier, new):
         gap = np.searchsorted(a, at, "right") / len(a) - np.searchsorted(b, at, "right") / len(b)
         assert np.isclose(rows[name].ks_statistic, np.abs(gap).max(), atol=1e-12)
         assert np.isclose(rows[name].earlier_mean, a.mean()) and np.isclose(rows[name].new_mean, b.mean())
+
+
+def test_refit_from_summaries_equals_a_fit_on_all_trips(spark, sf001, earlier, new, tmp_path):
+    both = np.vstack([earlier, new])
+    rows = catalog.refit_from_summaries(spark, sf001).collect()
+    assert len(rows) == 100
+    eigenvalues, _ = np.linalg.eigh(np.nan_to_num(np.corrcoef(both, rowvar=False)))
+    weights, scaler, shares = np.zeros((10, 10)), {}, {}
+    for r in rows:
+        weights[r.component - 1, CLUSTER_FEATURES.index(r.feature)] = r.loading
+        scaler[r.feature], shares[r.component] = (r["mean"], r.stddev), r.explained_variance
+    assert np.allclose([scaler[f] for f in CLUSTER_FEATURES], np.column_stack([both.mean(axis=0), both.std(axis=0, ddof=1)]))
+    assert np.allclose([shares[i] for i in range(1, 11)], eigenvalues[::-1] / eigenvalues.sum(), atol=1e-9)
+    assert np.allclose((scaled(both, both) @ weights.T).var(axis=0, ddof=1), eigenvalues[::-1], atol=1e-6)
+
+    place = str(tmp_path / "summaries")  # a delivery that comes again, in another order
+    for delivery, table in (("new", "yellow_trips_drift"), ("old", "yellow_trips"), ("new", "yellow_trips_drift")):
+        segments.store_summary(catalog.derived_trips(spark, sf001, table), place, delivery)
+    again = segments.refit(spark, place)
+    assert np.allclose(again.pca.components, weights) and again.moments.count == len(both)
+
+
+def test_readers_never_see_a_mix_of_versions(spark, sf0001):
+    seen = {r.reader: tuple(r)[1:] for r in catalog.republish_while_read(spark, sf0001).collect()}
+    old = catalog.derived_trips(spark, sf0001).count()
+    both = old + catalog.new_month_trips(spark, sf0001).count()
+    assert seen == {"before": (old,) * 3, "during": (old,) * 3, "after": (both,) * 3}

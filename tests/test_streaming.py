@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripscope import streaming
+from tripscope.plans import catalog
 from tripscope.plans.trips import read_trip_table
 from tripscope.schema import RAW_TRIP_SCHEMA
 from tripscope.sources import published
@@ -91,3 +92,25 @@ def test_readers_keep_the_old_content_until_the_new_is_whole(spark, tmp_path):
     assert published.read_published(spark, table).count() == 4
     published.replace_published(spark.range(5), table, "batch 4")
     assert published.read_published(spark, table).count() == 5
+
+
+def test_records_are_kept_once_however_late_a_copy_comes(spark, tmp_path):
+    src, table, ck = str(tmp_path / "in"), str(tmp_path / "records"), str(tmp_path / "ck")
+    rows = trips(spark, 8, 3).collect()
+    odd = [rows[0][:4] + (x, None, flag) + rows[0][7:] for x, flag in ((0.0, "N"), (-0.0, "N"), (float("nan"), "N "), (float("nan"), "N "), (None, ""), (None, None))]
+    first = spark.createDataFrame([*rows, rows[1], *odd], RAW_TRIP_SCHEMA)
+
+    def run():
+        streaming.run_available(streaming.stream_distinct_trips(streaming.read_stream(spark, src, None, RAW_TRIP_SCHEMA), table, ck))
+        return spark.read.parquet(table).count()
+
+    first.write.parquet(src)
+    assert run() == 3 + 4  # equal: the two zeros, the two NaNs
+    first.union(trips(spark, 20, 2)).write.mode("append").parquet(src)
+    assert run() == 7 + 2
+    assert run() == 9
+
+
+def test_stream_of_distinct_trips_equals_grouping(spark, sf0001):
+    found, raw = catalog.stream_distinct_trips(spark, sf0001), catalog.raw_trips(spark, sf0001)
+    assert found.count() == raw.distinct().count() and found.exceptAll(raw).isEmpty()

@@ -141,11 +141,16 @@ def co_moments(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> Da
 
 def feature_moments(df: DataFrame, cols: Sequence[str]) -> Moments:
     """Mean, sample deviation and sample covariance of ``cols`` (one scan)."""
-    found = list(_summaries(co_moments(df, cols).toPandas()))
+    return merged_moments(co_moments(df, cols), cols)
+
+
+def merged_moments(summaries: DataFrame, cols: Sequence[str]) -> Moments:
+    """The moments of all rows behind some summaries from ``co_moments``, in any order."""
+    found = list(_summaries(summaries.toPandas()))
     if not found:
         d = len(cols)
         return Moments(tuple(cols), 0, np.zeros(d), np.full(d, np.nan), np.full((d, d), np.nan))
-    return found[0].moments(cols)
+    return reduce(_Summary.merged, found).moments(cols)
 
 
 def feature_statistics(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -65,6 +65,29 @@ def keywords(word_rows: DataFrame, groups: DataFrame, by: str, n: int = 20) -> D
     return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(by, "rank", "word", "count", "tfidf")
 
 
+def word_pairs(df: DataFrame, col: str = "value", min_count: int = 2, min_score: float = 10.83) -> DataFrame:
+    """Neighbouring words that stand together more often than chance explains: ``first_word, second_word, count, score``.
+
+    ``score`` is the log-likelihood ratio of the pair's counts against
+    independent words; about one pair of independent words in 1000 exceeds the
+    default.  Pairs are counted in each partition before the shuffle, and all
+    totals derive from those counts.
+    """
+    words = words_of_line(F.col(col))
+    neighbours = F.arrays_zip(F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0))).alias("a"), F.slice("words", 2, F.size("words")).alias("b"))
+    pairs = df.select(words.alias("words")).where(F.size("words") > 1).select(F.explode(neighbours).alias("pair"))
+    counts = pairs.groupBy(F.col("pair.a").alias("first_word"), F.col("pair.b").alias("second_word")).agg(F.count(F.lit(1)).alias("count"))
+    totals = lambda word, name: counts.groupBy(word).agg(F.sum("count").alias(name))
+    n = counts.agg(F.sum("count").cast("double")).scalar()
+    found = counts.where(F.col("count") >= min_count).join(totals("first_word", "a"), "first_word").join(totals("second_word", "b"), "second_word")
+    found = found.withColumn("n", n)
+    c, a, b, n = (F.col(x).cast("double") for x in ("count", "a", "b", "n"))
+    cases = [(c, a * b), (a - c, a * (n - b)), (b - c, (n - a) * b), (n - a - b + c, (n - a) * (n - b))]
+    score = sum((F.when(o > 0, o * F.log(o * n / e)).otherwise(0.0) for o, e in cases), F.lit(0.0)) * 2
+    found = found.where(c * n > a * b).withColumn("score", score).where(F.col("score") > min_score)
+    return found.select("first_word", "second_word", "count", "score")
+
+
 def sort_by_key(df: DataFrame, key: str = "word") -> DataFrame:
     """Ascending byte order of ``key`` (Spark's binary string collation)."""
     return df.orderBy(F.col(key).asc())

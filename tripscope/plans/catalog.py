@@ -11,6 +11,8 @@ so under a fresh folder below the session's checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +27,14 @@ from tripscope.operators import (
     decomposition,
     drift,
     features,
+    phrases,
     quality,
+    rides,
     sampling,
     sketches,
     stats,
     text,
+    zones,
 )
 from tripscope import streaming
 from tripscope.plans import corrections, lake, segments
@@ -39,7 +44,7 @@ from tripscope.schema import CLUSTER_FEATURES, DROPOFF, PICKUP, RAW_TRIP_COLUMNS
 from tripscope.session import new_run_folder, published_root, table_path
 from tripscope.sources import files
 from tripscope.sources.files import conform_raw_trips
-from tripscope.sources.published import replace_published
+from tripscope.sources.published import Version, read_version, replace_published, write_version
 from tripscope.sources.sinks import sink_parquet
 
 
@@ -175,6 +180,38 @@ def pickup_zone_counts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.share_of_total(counts, "pu_location")
 
 
+# ---------------------------------------------------------------- demand and networks
+
+
+def located_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned raw trips with their zones as ``pu_location`` and ``do_location``."""
+    places = {"pu_location": F.col("PULocationID").cast("long"), "do_location": F.col("DOLocationID").cast("long")}
+    return cleaned_raw_trips(spark, folder).withColumns(places)
+
+
+def shared_rides(spark: SparkSession, folder: str) -> DataFrame:
+    """Rides that sharing could have saved on each route: parties of up to two, picked up within ten minutes."""
+    trips = located_trips(spark, folder).where("passenger_count <= 2").distinct()
+    return rides.shared_rides(trips, F.col(PICKUP))
+
+
+def unusual_zone_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours of July to December 2023 with far more or fewer trips than usual in a pickup zone."""
+    period = dt.date(2023, 7, 1), dt.date(2023, 12, 31)
+    return zones.unusual_zone_hours(located_trips(spark, folder), F.col(PICKUP), *period)
+
+
+def zone_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Zones ranked by the traffic that reaches them through the whole network of trips."""
+    return zones.zone_importance(located_trips(spark, folder))
+
+
+def audit_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """1000 trips for an audit, dearer ones more likely, with the amount that each stands for."""
+    trips = trip_table(spark, folder, "audit_sample").select("id", "pu_location", "total_amount")
+    return sampling.weighted_sample(trips, "total_amount", 1000, out="estimated_amount")
+
+
 # ---------------------------------------------------------------- words
 
 
@@ -275,6 +312,21 @@ def book_keywords(spark: SparkSession, folder: str) -> DataFrame:
     return text.keywords(text.words(lines, keep=("book",)), lines, "book", 20)
 
 
+def word_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Neighbouring words that stand together more often than chance explains."""
+    return text.word_pairs(book_lines(spark, folder))
+
+
+PHRASES = ("shared freely, without charge", "For any purpose. Typeset from", "chronicle of the")
+
+
+def phrase_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Every place of a few set phrases in the volumes, found in an index of all words."""
+    index = f"{new_run_folder(spark, 'phrase_search')}/word-index"
+    phrases.write_word_index(book_lines(spark, folder), index)
+    return phrases.phrase_search(spark.read.parquet(index), PHRASES)
+
+
 # ---------------------------------------------------------------- statistics and reduction
 
 # Five fixed centers in component space: the origin and +-5 on the first two axes.
@@ -369,6 +421,14 @@ def project_new_month(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/new_month_features")
 
 
+def refit_from_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Scaler and components after a second delivery, fitted from stored summaries of both."""
+    place = f"{new_run_folder(spark, 'refit_from_summaries')}/summaries"
+    for delivery, table in (("2023-07..2023-12", "yellow_trips"), ("2024-01", "yellow_trips_drift")):
+        segments.store_summary(derived_trips(spark, folder, table), place, delivery)
+    return segments.model_table(spark, segments.refit(spark, place))
+
+
 def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far the new month's features are from those of earlier months, one row per feature."""
     return drift.feature_drift(derived_trips(spark, folder), new_month_trips(spark, folder), CLUSTER_FEATURES)
@@ -641,6 +701,28 @@ def segment_trips(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def republish_while_read(spark: SparkSession, folder: str) -> DataFrame:
+    """What readers find before, during and after trips and segment labels are replaced together."""
+    run = new_run_folder(spark, "republish_while_read")
+    place, names = f"{run}/published", ["transformed_data", "clustered_data"]
+
+    def written(version: str, raw: DataFrame) -> Version:
+        trips = trip_jobs.write_trip_table(spark, raw, f"{run}/{version}/trips")
+        return write_version(dict(zip(names, (trips, segments.segment_trips(trips, f"{run}/{version}")[1]))), place)
+
+    def seen(reader: str, tables: dict[str, DataFrame]) -> tuple[str, int, int, int]:
+        trips, labels = (tables[name] for name in names)
+        return reader, trips.count(), labels.count(), trips.join(labels, "id", "left_semi").count()
+
+    written("old", raw_trips(spark, folder)).put_in_place()
+    before = read_version(spark, place, names)
+    new = written("new", raw_trips(spark, folder).unionByName(conform_raw_trips(read_table(spark, folder, "yellow_trips_drift"))))
+    during = seen("during", read_version(spark, place, names))
+    new.put_in_place()
+    rows = [seen("before", before), during, seen("after", read_version(spark, place, names))]
+    return spark.createDataFrame(rows, "reader string, trips bigint, labels bigint, matched bigint")
+
+
 # ---------------------------------------------------------------- approximate summaries
 
 
@@ -684,6 +766,14 @@ def stream_transform_trips(spark: SparkSession, folder: str) -> DataFrame:
     return trip_jobs.read_trip_table(spark, f"{run}/trips")
 
 
+def stream_distinct_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw trip records as they arrive, each kept once."""
+    run = new_run_folder(spark, "stream_distinct_trips")
+    raw = _stream_source(spark, folder, "yellow_trips")
+    streaming.run_available(streaming.stream_distinct_trips(raw, f"{run}/records", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/records")
+
+
 def stream_hourly_trip_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per-hour counts kept in streaming state as trips arrive, late ones included."""
     run = new_run_folder(spark, "stream_hourly_trip_counts")

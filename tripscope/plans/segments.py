@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tripscope.operators import clustering, decomposition, sampling, stats
 from tripscope.schema import CLUSTER_FEATURES, CORRELATION_FEATURES
-from tripscope.sources.published import read_version, write_version
+from tripscope.sources.published import read_parts, read_version, replace_part, write_version
 from tripscope.sources.sinks import sink_parquet
 
 #: The tables of a stored model.
@@ -121,6 +121,29 @@ def reduction_of(moments: stats.Moments, threshold: float = 0.9) -> SegmentModel
     return SegmentModel(moments, pca, n)
 
 
+def store_summary(trips: DataFrame, place: str, delivery: str) -> None:
+    """Keep what a later fit needs of one delivery of trips; the same delivery replaces its own summary."""
+    replace_part(stats.co_moments(trips, CLUSTER_FEATURES), place, delivery)
+
+
+def refit(spark: SparkSession, place: str, threshold: float = 0.9) -> SegmentModel:
+    """The reduction of all deliveries together, from their stored summaries alone."""
+    return reduction_of(stats.merged_moments(read_parts(spark, place), CLUSTER_FEATURES), threshold)
+
+
+def model_table(spark: SparkSession, model: SegmentModel) -> DataFrame:
+    """One row for each component and feature of a reduction."""
+    scaler = {f: (float(m), float(s)) for f, m, s in zip(model.moments.features, model.moments.mean, model.moments.std)}
+    rows = [
+        (k + 1, float(share), feature, *scaler[feature], float(loading))
+        for k, share in enumerate(model.pca.explained_variance)
+        for feature, loading in zip(model.pca.features, model.pca.components[k])
+    ]
+    return spark.createDataFrame(
+        rows, "component bigint, explained_variance double, feature string, mean double, stddev double, loading double"
+    )
+
+
 def unusual_trips(trips: DataFrame, model: SegmentModel, limit: float = 29.588) -> DataFrame:
     """Trips whose combined features lie farther from the mean than ``limit``, with that ``score``.
 

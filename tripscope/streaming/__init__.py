@@ -11,6 +11,7 @@ from tripscope.streaming.jobs import (
     read_published,
     read_stream,
     run_available,
+    stream_distinct_trips,
     stream_hourly_trip_counts,
     stream_merge_counts,
     stream_score_trips,
@@ -22,6 +23,7 @@ __all__ = [
     "read_published",
     "read_stream",
     "run_available",
+    "stream_distinct_trips",
     "stream_hourly_trip_counts",
     "stream_merge_counts",
     "stream_score_trips",

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripscope.operators.cleaning import clean_trips
@@ -60,6 +63,35 @@ def stream_transform_trips(raw: DataFrame, table: str, checkpoint: str, label: s
     return transform_trips(raw).writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
 
 
+def record_digest(columns: Sequence[str], types: T.StructType) -> Column:
+    """A digest that two records share only if all ``columns`` are equal.
+
+    Nulls are equal, as are NaNs, and 0.0 equals -0.0.  Text is framed by its
+    length, so no value runs into the next.
+    """
+    parts = []
+    for name in columns:
+        value = F.col(name) + F.lit(0.0) if isinstance(types[name].dataType, (T.DoubleType, T.FloatType)) else F.col(name)
+        text = value.cast("string")
+        parts.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-")))
+    return F.unhex(F.md5(F.concat(*parts)))
+
+
+def stream_distinct_trips(raw: DataFrame, table: str, checkpoint: str) -> DataStreamWriter:
+    """Append each arriving raw record once, however late a copy of it comes.
+
+    The state is a 16-byte digest of every record seen, kept for good, since
+    copies may come months later and pickup times can be years off.  Sessions
+    with many records should keep it on disk, with RocksDB as
+    ``spark.sql.streaming.stateStore.providerClass``.
+    """
+    digest = record_digest(raw.columns, raw.schema)
+    return (
+        raw.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
+        .writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint).outputMode("append")
+    )
+
+
 def _replace_each_batch(table: str, checkpoint: str, min_count: int | None = None):
     def publish(batch: DataFrame, number: int) -> None:
         out = filter_min_count(batch, min_count) if min_count is not None else batch
@@ -124,6 +156,7 @@ __all__ = [
     "read_published",
     "read_stream",
     "run_available",
+    "stream_distinct_trips",
     "stream_hourly_trip_counts",
     "stream_merge_counts",
     "stream_score_trips",
