@@ -110,6 +110,18 @@ def test_similar_components(docs, rows):
     assert found == {d: (len(sets[d]), component[d]) for d in sets}
 
 
+def test_holders_that_share_only_boilerplate_are_not_paired(spark):
+    from pyspark.sql import functions as F
+
+    number = lambda value, name: F.lit(value).alias(name)
+    boilerplate = spark.range(3000).select(F.col("id").alias("doc_id"), number(100, "size"), number(13, "at"), number(7, "gram"), F.col("id").alias("component"), number(0, "main"))
+    near = boilerplate.where("doc_id < 3").withColumn("at", F.lit(5)).withColumn("gram", F.lit(8))
+    larger = near.withColumn("doc_id", F.col("doc_id") + 5000).withColumn("component", F.col("doc_id")).withColumn("size", F.lit(112))
+    pairs = ngram_join.pairs_across(boilerplate.union(near).union(larger.withColumn("gram", F.lit(9))).union(near.withColumn("gram", F.lit(9))), 80)
+    found = {tuple(sorted(r)) for r in pairs.collect()}
+    assert found == {(a, b) for x in ((0, 1, 2), (5000, 5001, 5002)) for a in x for b in x if a < b} | {(a, 5000 + b) for a in range(3) for b in range(3)}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(i, 7) for i in range(8, 60)] + [(7, 7), (8, 7)]
     found = {r["node"]: r["component"] for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
@@ -197,8 +209,12 @@ def test_mix_meets_its_targets(docs, rows):
         assert r["target"] == pytest.approx(targets[source])
         taken[source] += r["taken"]
     assert all(abs(taken[s] - targets[s]) <= 1 for s in sizes)
-    words = sum(len(WORD.findall(r["text"])) for r in mixing.repeat_documents(docs).collect())
-    assert words == sum(taken.values())
+    texts, words = {r[1] for r in rows}, dict.fromkeys(sizes, 0)
+    for r in mixing.repeat_documents(docs).collect():
+        assert r["text"] in texts  # whole
+        words[r["source"]] += len(WORD.findall(r["text"]))
+    largest = max(r["size"] for r in found.values())
+    assert all(abs(words[s] - taken[s]) <= largest / 2 for s in sizes)
 
 
 def test_bpe_matches_the_library(rows):
@@ -226,6 +242,33 @@ def test_language_accuracy_on_held_out_documents(spark, data_root):
     assert all((r["lang_pred"] == "und") == (not any(c.isalpha() for c in r["text"] or "")) for r in found)
 
 
+def test_texts_in_unknown_languages_are_rejected(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
+    strange = [
+        "Η γρήγορη καφέ αλεπού πηδά πάνω από το τεμπέλικο σκυλί και μετά κοιμάται κάτω από το δέντρο",
+        "Быстрая коричневая лиса прыгает через ленивую собаку и потом спит под деревом",
+        "Szybki brązowy lis przeskakuje nad leniwym psem, a potem śpi pod drzewem przez całą noc",
+        "敏捷的棕色狐狸跳过了懒狗然后在树下睡觉今天天气很好我们去公园散步",
+    ]
+    rows = spark.createDataFrame([(-1 - i, t, None, None, len(t)) for i, t in enumerate(strange)], docs.schema)
+    kept = corpus_pipeline.keep_known_languages(spark, docs.union(rows), "")
+    lettered = docs.where("text rlike '\\\\p{L}'")
+    assert kept.where("doc_id < 0").isEmpty() and kept.count() >= 0.999 * lettered.count()
+
+
+def test_pipeline_drops_what_each_stage_should(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
+    clean = docs.where("lang = 'en' AND length(text) > 2000").orderBy("doc_id").limit(2).collect()
+    copy, passage = clean[0].asDict() | {"doc_id": 10**6}, " ".join(clean[1].text.split()[:60])
+    bearer = clean[1].asDict() | {"doc_id": 10**6 + 1, "text": f"{passage} and then its own end"}
+    left = docs.union(spark.createDataFrame([copy, bearer], docs.schema))
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        left = corpus_pipeline.saved(stage(spark, left, ""), f"test-{name}")
+        ids = {r["doc_id"] for r in left.select("doc_id").collect()}
+        assert (copy["doc_id"] in ids) == (name == "language_id") and bearer["doc_id"] in ids
+    assert left.where("doc_id = 1000001").first().text == "and then its own end"
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs, rows):
     left, names = docs, docs.columns
     for name, stage in corpus_pipeline.STAGES:

@@ -61,6 +61,25 @@ def test_main_text(spark):
     assert (texts[50], texts[51], texts[52]) == ("", "", "just < text")
 
 
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ("<article><div class='article-header'><h1>Title</h1><p>Lead</p></div><p class=social-history>Text</p></article>", "Title\nLead\nText"),
+        ("<body><p id='notice-of-death'>Kept</p><div class='cookie-notice'>gone</div><div class='x site-footer'>gone</div>", "Kept"),
+        ("<p title=it's>Hello, it's <b>me</b> here</p>", "Hello, it's me here"),
+        ("<![if !IE]><p>One<![endif]></p></ bad><?x y?><p title=\"a>b\" odd\">Two</p><!-->Three<!-- a -- b -->", "One\nTwo\nThree"),
+        ("<p a='1' b=\"open>Text</p>", "Text"),
+        ("<article><p>The long story</p></article><article><p>Teaser</p></article>", "The long story"),
+        ("<main><article><p>Short</p></article><p>Between</p><article>A longer one<article>its part</article></article></main>", "Between\nA longer one\nits part"),
+        ("<article class='comment'>Me first</article><article>" + "Long " * 9 + "</article>", ("Long " * 9).strip()),
+        ("1 < 2 &lt; 3 &amp;amp; <b", "1 < 2 < 3 &amp;"),
+        ("<p>" + "x" * 300_000 + "<p " + "a=\"b\" " * 50_000, "x" * 300_000),
+    ],
+)
+def test_no_article_text_is_lost_to_markup(html, text):
+    assert page_text.main_text(html, frozenset(), frozenset()) == text
+
+
 def test_copies_of_an_article_are_no_template(spark):
     rows = [page("a.example", i, "<p>One story</p><p>Its end</p>") for i in range(40)]
     rows += [page("a.example", 40 + i, f"<p>Other story {i}</p>") for i in range(9)]

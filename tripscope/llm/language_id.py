@@ -20,6 +20,8 @@ WIDTHS = (2, 3, 4)
 FILTERS = 12
 BATCH_WINDOWS = 128
 UNKNOWN = "und"
+#: Where the letters of some scripts begin: Greek, Cyrillic, Hebrew, Arabic, Devanagari, Thai, Hangul, Kana, Han.
+SCRIPTS = (0x391, 0x410, 0x5D0, 0x620, 0x905, 0xE01, 0xAC00, 0x3041, 0x4E00)
 
 
 class ByteCnn:
@@ -93,25 +95,51 @@ def byte_windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(joined, np.uint8).reshape(-1, WINDOW), counts, held
 
 
-def learn(docs: DataFrame, usable: Column, for_each: int = 600) -> ByteCnn | None:
+def labelled_sample(docs: DataFrame, usable: Column, for_each: int) -> DataFrame:
+    """``doc_id, lang, text, order`` of about twice ``for_each`` labelled texts of each language, or all if there are fewer.
+
+    They are chosen by a hash of their ids, so few rows of a language that most documents have are ever moved.
+    """
+    labelled = docs.where(usable & F.col("lang").isNotNull())
+    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("held"))
+    order = F.xxhash64("doc_id")
+    chosen = labelled.join(counts, "lang").where((F.pmod(order, F.col("held")) < 2 * for_each) & F.col("text").rlike("\\p{L}"))
+    return chosen.select("doc_id", "lang", "text", order.alias("order"))
+
+
+def foreign(texts: list[str], seed: int = 8) -> list[str]:
+    """The texts in languages that do not exist: the letters of each exchanged, half of them for those of another script."""
+    random, out = np.random.default_rng(seed), []
+    for i, text in enumerate(texts):
+        letters = sorted({c for c in text.lower() if c.isalpha()})
+        if i % 2:
+            new = [chr(random.choice(SCRIPTS) + random.integers(64)) for _ in letters]
+        else:
+            new = random.permutation(list("abcdefghijklmnopqrstuvwxyz" + "ąčęėłńøőřšůžåäß"))[: len(letters)].tolist()
+        out.append(text.lower().translate(dict(zip(map(ord, letters), new))))
+    return out
+
+
+def learn(docs: DataFrame, usable: Column, for_each: int = 600, strangers: bool = False) -> ByteCnn | None:
     """A network trained on ``text`` and ``lang`` of the rows for which ``usable`` holds.
 
     Training takes one window from each of at most ``for_each`` documents of a
-    language, those with the smallest hash of their ids.  None without a
-    labelled text.
+    language, chosen by a hash of their ids.  With ``strangers`` it also learns
+    to tell texts in other languages, as ``und``, from foreign versions of these
+    windows.  None without a labelled text.
     """
-    order = F.xxhash64("doc_id")
-    begin = F.pmod(order, F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1).cast("int") + 1
-    labelled = docs.where(usable & F.col("lang").isNotNull() & F.col("text").rlike("\\p{L}"))
-    sample = labelled.select("lang", order.alias("order"), F.substring(F.col("text"), begin, F.lit(WINDOW)).alias("text"))
+    begin = F.pmod(F.col("order"), F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1).cast("int") + 1
+    sample = labelled_sample(docs, usable, for_each).select("lang", "order", F.substring(F.col("text"), begin, F.lit(WINDOW)).alias("text"))
     first = F.row_number().over(Window.partitionBy("lang").orderBy("order", "text"))
     rows = sample.withColumn("n", first).where(F.col("n") <= for_each).orderBy("lang", "n").collect()
     if not rows:
         return None
-    classes = sorted({r["lang"] for r in rows})
-    windows = np.stack([byte_windows([r["text"]])[0][0] for r in rows])
+    texts, langs = [r["text"] for r in rows], [r["lang"] for r in rows]
+    if strangers:
+        texts, langs = texts + foreign(texts), langs + [UNKNOWN] * len(texts)
+    classes = sorted(set(langs))
     network = ByteCnn(classes)
-    network.train(windows, np.array([classes.index(r["lang"]) for r in rows]))
+    network.train(np.stack([byte_windows([t])[0][0] for t in texts]), np.array([classes.index(lang) for lang in langs]))
     return network
 
 

@@ -116,19 +116,11 @@ def mix_documents(docs: DataFrame) -> DataFrame:
 def repeat_documents(docs: DataFrame) -> DataFrame:
     """The mixed documents themselves, with the columns of ``docs``.
 
-    A document comes as often as the mix takes it whole; a part that is left
-    comes as one more row with the first words of the text.
+    Documents stay whole: one that the mix takes in part, the last of a source,
+    comes once more if at least half of it is taken.  A source then meets its
+    target to within half of that document.
     """
     sized = docs.select(F.struct("*").alias("document"), "doc_id", "source", word_count(F.col("text")).alias("size"))
-    copies = F.floor(F.col("taken") / F.col("size")).cast("int")
-    rest = (F.col("taken") - copies * F.col("size")).cast("int")
-    parts = F.array_repeat(F.lit(0), copies)
-    parts = F.when(rest > 0, F.array_append(parts, rest)).otherwise(parts)
-    words = F.regexp_extract_all(F.col("document.text"), F.lit(WORD), F.lit(0))
-    text = F.when(F.col("part") > 0, F.array_join(F.slice(words, 1, F.col("part")), " ")).otherwise(F.col("document.text"))
-    return (
-        mix(sized)
-        .where(F.col("taken") > 0)
-        .withColumn("part", F.explode(parts))
-        .select(*[text.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in docs.columns])
-    )
+    copies = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
+    mixed = mix(sized).where(F.col("taken") > 0).withColumn("copy", F.explode(F.array_repeat(F.lit(0), copies)))
+    return mixed.select("document.*")

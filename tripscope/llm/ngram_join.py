@@ -17,6 +17,7 @@ one of them; after that only pairs across components are multiplied.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -118,18 +119,27 @@ def _can_link(percent: int) -> Column:
 
 
 def _side(columns: DataFrame, side: str) -> DataFrame:
-    return columns.select("gram", *[F.col(c).alias(f"{side}_{c}") for c in ("size", "at", "component")], F.col("doc_id").alias(side))
+    shared = [c for c in ("gram", "band") if c in columns.columns]
+    return columns.select(*shared, *[F.col(c).alias(f"{side}_{c}") for c in ("size", "at", "component")], F.col("doc_id").alias(side))
 
 
 def pairs_across(columns: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a, b`` of holders of an n-gram that are in different components and can still link.
 
     ``columns`` has the component of each holder and the ``main`` one of the
-    n-gram; only holders outside it are matched with all others.
+    n-gram; only holders outside it are matched with others.  Holders meet in
+    bands of set sizes, since linked sets differ little in size.  One that could
+    not link even with the smallest set of a band is left out before any pair is
+    made, so documents that share much boilerplate and nothing else cost no more
+    than their rows.
     """
-    few = _side(columns.where("component <> main"), "a")
+    width = math.log(100 / percent) + 1e-6  # sizes that can link are at most one band apart
+    columns = columns.withColumn("band", F.floor(F.log("size") / width))
+    least = columns.groupBy("gram", "band").agg(F.min("size").alias("least"))
+    few = columns.where("component <> main").withColumn("band", F.explode(F.array(*[F.col("band") + i for i in (-1, 0, 1)])))
+    few = few.join(least, ["gram", "band"]).where((F.col("size") - F.col("at")) * (100 + percent) >= (F.col("size") + F.col("least")) * percent)
     return (
-        few.join(_side(columns, "b"), "gram")
+        _side(few, "a").join(_side(columns, "b"), ["gram", "band"])
         .where((F.col("a_component") != F.col("b_component")) & _can_link(percent))
         .select("a", "b")
     )

@@ -25,23 +25,29 @@ from pyspark.sql import functions as F
 from tripscope.llm.tables import saved
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
     r"|<(script|style|noscript|template|textarea|svg)\b.*?(?:</\1\s*>|\Z)"
-    r"|<[!?/]?[a-z](?:[^>\"']|\"[^\"]*\"|'[^']*')*(?:>|\Z)"
+    r"|</?[a-z](?>=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+(?:>|\Z)"  # only a quote after = hides a >
+    r"|<(?:[!?]|/[^a-z])[^>]*(?:>|\Z)"
     r"|[^<]+|<",
     re.S | re.I,
 )
 TAG = re.compile(r"<(/?)([a-z][a-z0-9:-]*)", re.I)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMES = re.compile(r"\s(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 #: Elements that never hold article text.
 APART = frozenset("head nav footer aside form button select iframe object dialog menu".split())
-#: Words in a class, id or role that mark such parts.
+#: Names, as a class, id or role, of such parts.
 APART_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies "
     "disclaimer footer header masthead menu modal nav navbar navigation newsletter notice popup promo related share sharing "
     "sidebar social sponsor sponsored subscribe".split()
 )
+#: Words that a name of such a part may have besides, as in ``site-footer``; with any other word it names something else.
+PLACE_NAMES = frozenset(
+    "area bar block bottom box buttons container global inner item items left links list main page posts primary reader right "
+    "secondary section site sticky top user widget wrapper".split()
+)
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that stand within a line of text; all others begin a new block.
@@ -57,26 +63,58 @@ LEAST_PAGES = 2
 SHARE_OF_PAGES = 0.8
 
 
+def names_apart(name: str) -> bool:
+    """Whether a whole class, id or role names a part that is not the article."""
+    words = re.split("[-_]+", name)
+    return not APART_NAMES.isdisjoint(words) and all(w in APART_NAMES or w in PLACE_NAMES for w in words)
+
+
 def set_apart(name: str, tag: str, in_main: bool) -> bool:
     """Whether an element with this start tag holds something other than the article."""
     if name in APART or (name == "header" and not in_main):
         return True
-    if name in ("html", "body") or re.fullmatch("h[1-6]", name):
+    if name in ("html", "body", *MAIN) and not in_main or re.fullmatch("h[1-6]", name):
         return False
-    named = " ".join(a or b or c for a, b, c in NAMES.findall(tag)).lower()
-    return bool(named) and not APART_NAMES.isdisjoint(re.split(r"[^a-z]+", named))
+    return any(map(names_apart, " ".join(a or b or c for a, b, c in NAMES.findall(tag)).lower().split()))
+
+
+def other_articles(page: str) -> frozenset[int]:
+    """Where the start tags of articles besides the longest are, such as teasers of other stories.
+
+    Articles inside another one are parts of it.
+    """
+    found, begin, depth = [], 0, 0
+    if page.lower().count("<article") > 1:
+        for token in TOKEN.finditer(page):
+            tag = None if token[1] else TAG.match(token[0])
+            if tag and tag[2].lower() == "article":
+                if not tag[1]:
+                    begin, depth = token.start() if depth == 0 else begin, depth + 1
+                elif depth:
+                    depth -= 1
+                    if depth == 0:
+                        found.append((shown_length(page[begin : token.start()]), -begin))
+        if depth:
+            found.append((shown_length(page[begin:]), -begin))
+    return frozenset(-at for _, at in sorted(found)[:-1])
+
+
+def shown_length(part: str) -> int:
+    """Characters of text in a part of a page."""
+    return sum(len(t[0].strip()) for t in TOKEN.finditer(part) if not t[1] and not t[0].startswith("<"))
 
 
 def elements(page: str) -> Iterator[tuple[str, str, str, bool, bool]]:
     """The tokens of a page: kind (``tag`` or ``text``), element, source, whether it is apart, whether it is in the article."""
     inside, depth, apart, main = "", 0, "", 0
+    others = other_articles(page)
     for found in TOKEN.finditer(page):
         token = found[0]
         if token.startswith("<!--") or found[1]:
             continue
         tag = TAG.match(token)
         if tag is None:
-            if not token.startswith(("<!", "<?")):
+            if len(token) == 1 or token[0] != "<":
                 yield "text", inside, token, bool(apart), main > 0
             continue
         name, ends = tag[2].lower(), bool(tag[1])
@@ -89,7 +127,7 @@ def elements(page: str) -> Iterator[tuple[str, str, str, bool, bool]]:
                     apart = ""
                     yield "tag", name, token, True, main > 0
                     continue
-        if not apart and not ends and name not in VOID and set_apart(name, token, main > 0):
+        if not apart and not ends and name not in VOID and (found.start() in others or set_apart(name, token, main > 0)):
             apart, depth = name, 1
         if name in MAIN and not apart:
             main = max(0, main - 1) if ends else main + 1
