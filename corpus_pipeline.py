@@ -23,8 +23,11 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in which a language is recognised; those without text or letters go."""
-    network = language_id.learn(docs, F.lit(True))
+    """Documents in one of the languages that the labelled ones are in.
+
+    Texts in which the network sees another language go, as do those without letters.
+    """
+    network = language_id.learn(docs, F.lit(True), strangers=True)
     if network is None:  # no label to learn from, so nothing to reject by
         return docs
     return language_id.identify(docs, network).where(F.col("lang_pred") != language_id.UNKNOWN).select(*docs.columns)
