@@ -98,12 +98,14 @@ def byte_windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def labelled_sample(docs: DataFrame, usable: Column, for_each: int) -> DataFrame:
     """``doc_id, lang, text, order`` of about twice ``for_each`` labelled texts of each language, or all if there are fewer.
 
-    They are chosen by a hash of their ids, so few rows of a language that most documents have are ever moved.
+    They are chosen by a hash of their ids where they are read, so few rows of a
+    language that most documents have are ever moved.
     """
     labelled = docs.where(usable & F.col("lang").isNotNull())
-    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("held"))
+    counts = labelled.groupBy("lang").count().collect()  # a row for each class that the network will have
+    held = F.create_map(*[F.lit(x) for r in counts for x in r]) if counts else F.create_map(F.lit(""), F.lit(1))
     order = F.xxhash64("doc_id")
-    chosen = labelled.join(counts, "lang").where((F.pmod(order, F.col("held")) < 2 * for_each) & F.col("text").rlike("\\p{L}"))
+    chosen = labelled.where((F.pmod(order, held[F.col("lang")]) < 2 * for_each) & F.col("text").rlike("\\p{L}"))
     return chosen.select("doc_id", "lang", "text", order.alias("order"))
 
 
