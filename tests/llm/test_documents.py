@@ -6,11 +6,13 @@ import hashlib
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+import xxhash
 
 import corpus_pipeline
 from tripscope.llm import bpe, components, fingerprints, incidence, language_id, mixing, ngram_join, repeated_text, sharding
@@ -81,6 +83,7 @@ def test_shards_and_slots(docs, rows):
     assert all(r["grown_shard"] in (r["shard"], 16) for r in found)
     sizes = {r[0]: len((r[1] or "").encode()) + 1 for r in rows}
     assert all(r["size"] == sizes[r["doc_id"]] for r in found)
+    assert {r["doc_id"]: r["text_crc32"] for r in found} == {r[0]: zlib.crc32((r[1] or "").encode()) for r in rows}
 
 
 def test_changed_weight_moves_rows_only_into_the_heavier_region(spark):
@@ -185,6 +188,55 @@ def test_fingerprints(docs, rows):
     assert found[rows[25][0]]["near_next"] == 1 and found[rows[25][0]]["near_edited"] > 0.2
 
 
+def plain_fingerprint(text: str) -> str:
+    """The fingerprint of a text, step by step."""
+    signed = lambda x: (x + (1 << 63)) % (1 << 64) - (1 << 63)
+    mask = (1 << 24) - 1
+
+    def hashed(*values) -> int:
+        seed = 42
+        for v in values:
+            data = v.encode() if isinstance(v, str) else v.to_bytes(8 if isinstance(v, Long) else 4, "little", signed=True)
+            seed = xxhash.xxh64_intdigest(data, seed)
+        return signed(seed)
+
+    words = re.split("[\\x20\\x09-\\x0D]+", text)
+    counts: dict[int, int] = {}
+    numbered = []
+    for i in range(max(1, len(words) - 1)):
+        name = hashed(*words[i : i + 2]) >> 24
+        number = counts[name] = counts.get(name, -1) + 1
+        numbered.append(hashed(Long(name), number) & ~mask | i)
+    buckets: dict[int, list[int]] = {}
+    for v in sorted(numbered):
+        buckets.setdefault(v >> 58, []).append(v)
+    picks = [v for held in buckets.values() for v in held[:2]]
+    out = ""
+    for bucket, held in buckets.items():
+        other = (picks + picks[:1])[picks.index(held[0]) + 1]
+        a, b = sorted((held[0], other), key=lambda v: v & mask)
+        out += f"{(bucket % 64 << 32) | hashed(Long(a >> 24), Long(b >> 24)) & 0xFFFFFFFF:010X}"
+    return out
+
+
+class Long(int):
+    """A number that is hashed as eight bytes."""
+
+
+def test_fingerprints_match_a_plain_version(docs, rows):
+    found = {r["doc_id"]: r["fingerprint"] for r in fingerprints.fingerprint_documents(docs).collect()}
+    assert found == {r[0]: plain_fingerprint(r[1] or "") for r in rows}
+
+
+def test_fingerprints_of_short_texts_keep_their_order(spark):
+    words = random.Random(6).sample([a + b for a in VOCABULARY for b in VOCABULARY[:9]], 80)
+    texts = [" ".join(words), " ".join(words[40:] + words[:40]), " ".join(words[:79] + ["other"])]
+    found = fingerprints.fingerprint_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    parts = [{r["fingerprint"][i : i + 10] for i in range(0, len(r["fingerprint"]), 10)} for r in found.orderBy("doc_id").collect()]
+    moved, changed = (len(parts[0] & p) / len(parts[0]) for p in parts[1:])
+    assert moved < 0.7 < 0.9 < changed
+
+
 def test_mix_meets_its_targets(docs, rows):
     found = {r["doc_id"]: r for r in mixing.mix_documents(docs).collect()}
     sizes: dict = {}

@@ -121,6 +121,28 @@ def test_archives_round_trip(spark):
     assert web_archives.archive_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_archives_of_odd_rows_in_several_packages(spark):
+    schema = "page_id long, url string, html string, digest string, refers_to long, record_type string"
+    copy = "copied page " * 100
+    rows = [(i, None, html, "clash", 5, "clash") for i, html in ((1, copy), (2, copy), (2, copy), (None, copy), (None, "x"), (3, "x" * 2000))]
+    folder = web_archives.new_run_folder(spark, "test-archives")
+    packages = web_archives.write_packages(web_archives.refer_copies(spark.createDataFrame(rows, schema).repartition(1)), folder, package_bytes=300)
+    assert packages.count() > 1
+    found = [(r["page_id"], r["record_type"], r["refers_to"]) for r in web_archives.read_packages(packages, folder).collect()]
+    response = lambda page: (page, "response", None)
+    expected = [(1, "revisit", 2), response(2), response(2), response(None), response(None), response(3)]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
+def test_vectors_and_pages_with_clashing_columns(spark):
+    vectors = spark.createDataFrame([(i, [float(i)], i, "x", 1) for i in range(3)], "vec_id long, embedding array<double>, score int, vector string, shard int")
+    assert [tuple(r) for r in topk_search.search_embeddings(vectors).collect()] == [(0, 1, 1, 0), (0, 2, 2, 0)]
+    schema = "page_id long, url string, html string, host string, frame int, text string, tokens int"
+    assert page_text.extract_main_text(spark.createDataFrame([], schema)).count() == 0
+    found = page_text.extract_main_text(spark.createDataFrame([(1, "http://a", "<p>One", "x", 1, "y", 2)], schema))
+    assert [tuple(r) for r in found.collect()] == [(1, "http://a", "One", 3)]
+
+
 @pytest.mark.parametrize("limit", [zipfile.ZIP64_LIMIT, 10])
 def test_members_of_plain_and_zip64_directories(monkeypatch, limit):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", limit)

@@ -3,7 +3,8 @@
 A text becomes its overlapping word pairs, each numbered by how often it has
 come before, so that repeats differ.  Hashes of these spread them over 64
 buckets.  Each bucket keeps its two smallest hashes, puts them in the order in
-which they stand in the text, and hashes that sequence.  Two texts share such a
+which they stand in the text, and hashes that sequence; one that holds a single
+pair takes the first of the next bucket as well.  Two texts share such a
 component when they share both pairs in the same order, so the fingerprint
 follows edit distance and not just the set of words.
 """
@@ -44,11 +45,10 @@ def add_components(df: DataFrame, text: str, column: str) -> DataFrame:
         return F.transform(F.sequence(start, end), number)
 
     def component(v: Column, k: Column) -> Column:
-        other = at(picks, k + 1)
-        ordered = F.when(v.bitwiseAND(POSITION) < other.bitwiseAND(POSITION), F.xxhash64(high(v), high(other)))
-        tupled = F.when(bucket(other) == bucket(v), ordered.otherwise(F.xxhash64(high(other), high(v))))
-        hashed = tupled.otherwise(F.xxhash64(high(v))).bitwiseAND(0xFFFFFFFF)
-        own = F.shiftleft(bucket(v).bitwiseAND((1 << BUCKET_BITS) - 1), 32).bitwiseOR(hashed)
+        other = F.coalesce(at(picks, k + 1), at(picks, F.lit(0)))
+        in_order = v.bitwiseAND(POSITION) < other.bitwiseAND(POSITION)
+        tupled = F.when(in_order, F.xxhash64(high(v), high(other))).otherwise(F.xxhash64(high(other), high(v)))
+        own = F.shiftleft(bucket(v).bitwiseAND((1 << BUCKET_BITS) - 1), 32).bitwiseOR(tupled.bitwiseAND(0xFFFFFFFF))
         return F.when((k == 0) | (bucket(at(picks, k - 1)) != bucket(v)), own)
 
     first = lambda i: (i == 0) | (high(at(pairs, i)) != high(at(pairs, i - 1)))
@@ -106,7 +106,8 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
     The edited text ends in the start of the next document instead of its own
     last quarter.  ``near_edited`` compares a document with its edited text,
-    ``near_next`` with the next document.  A null text counts as empty.
+    ``near_next`` with the next document.  A null text counts as empty.  Repeated
+    rows each give a row, and follow each other.
     """
     rows = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
     rows = with_next(add_components(rows, "text", "own"), "doc_id", {"next_text": "text", "next": "own"})

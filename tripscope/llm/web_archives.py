@@ -233,7 +233,10 @@ def refer_copies(pages: DataFrame) -> DataFrame:
 
 
 def archive_pages(pages: DataFrame) -> DataFrame:
-    """Write every page to web archives, then read the records back: type, size and digest of each."""
+    """Write every page to web archives, then read the records back: type, size and digest of each.
+
+    Repeated rows each have a record; of copies that share the largest id, all are responses.
+    """
     folder = new_run_folder(pages.sparkSession, "web-archives")
     records = read_packages(write_packages(refer_copies(pages), folder), folder)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
