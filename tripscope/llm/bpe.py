@@ -21,6 +21,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripscope.llm.tables import give_back_memory
+
 #: The split pattern of byte-level vocabularies: contractions, letters, digits, other signs, white space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 GAP = regex.compile(r"(?<=\S)\s")
@@ -175,6 +177,7 @@ def _coder(definition, encodes: bool, decodes: bool):
                     columns.append(pa.array([bpe.decode(i.values.to_numpy().tolist() if i.is_valid else []) for i in ids], pa.string()))
                     names.append("decoded")
                 yield pa.RecordBatch.from_arrays(columns, names=names)
+            give_back_memory()
 
     return code
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripscope.llm import words
-from tripscope.llm.tables import partitions
+from tripscope.llm.tables import give_back_memory, partitions
 
 FLUSH_ENTRIES = 1_000_000
 PACKED = "block int, bucket int, docs binary, counts binary, low binary, high binary"
@@ -117,7 +117,7 @@ def _packer(n: int, lower: bool, whole_short: bool, bits: int, buckets: int, siz
         if ids:
             yield flush(ids, sets)
         del ids, sets
-        pa.default_memory_pool().release_unused()  # the worker lives on
+        give_back_memory()
 
     return pack
 
@@ -164,7 +164,10 @@ def _sorter(bits: int, buckets: int, choose: Callable):
         starts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])) if len(grams) else np.zeros(0, np.int64)
         held = np.diff(np.append(starts, len(grams)))
         keep, extra = choose(docs, np.repeat(docs[starts], held), np.repeat(held, held))
-        return pa.Table.from_pylist(list(spread(docs[keep], grams[keep], extra[keep], buckets)), ENTRIES)
+        out = pa.Table.from_pylist(list(spread(docs[keep], grams[keep], extra[keep], buckets)), ENTRIES)
+        del docs, low, high, grams, order, new, starts, held, keep, extra
+        give_back_memory()
+        return out
 
     return sort
 

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripscope.llm.tables import give_back_memory
+
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 12
@@ -163,6 +165,7 @@ def _predictor(network: ByteCnn | None):
                     langs, scores = [network.classes[i] for i in mean.argmax(axis=1)], mean.max(axis=1)
                 columns = [*part.columns, pa.array(langs, pa.string()), pa.array(np.clip(scores, 0, 1), pa.float64())]
                 yield pa.RecordBatch.from_arrays(columns, names=[*part.schema.names, "lang_pred", "score"])
+        give_back_memory()
 
     return predict
 

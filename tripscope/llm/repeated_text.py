@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from tripscope.llm import words
 from tripscope.llm.incidence import bucket_column, joined, shared_entries
-from tripscope.llm.tables import partitions, saved
+from tripscope.llm.tables import give_back_memory, partitions, saved
 
 BUCKET = "repeated_text_bucket"
 
@@ -64,6 +64,8 @@ def _cutter(n: int, names: list[str], rejoin: bool, counts: bool):
         out = docs.set_column(at, "text", pa.array(texts, pa.string()))
         if counts:
             out = out.append_column("n_words", pa.array(n_words)).append_column("n_removed", pa.array(n_removed))
+        texts.clear()
+        give_back_memory()
         return out
 
     return cut
