@@ -25,6 +25,7 @@ from tripscope.operators import (
     cleaning,
     clustering,
     decomposition,
+    density,
     drift,
     features,
     phrases,
@@ -538,6 +539,11 @@ def cluster_trips(spark: SparkSession, folder: str) -> DataFrame:
     return table
 
 
+def density_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Segments where trip vectors lie close together, of any number and shape; null for trips in none."""
+    return density.density_segments(trip_vectors(spark, folder))
+
+
 def score_k_range(spark: SparkSession, folder: str) -> DataFrame:
     """k from 2 to 10 scored on a 0.1% sample of the trip vectors, written and published once as ``k_score``."""
     run = new_run_folder(spark, "score_k_range")
