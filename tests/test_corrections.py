@@ -46,6 +46,24 @@ def test_the_latest_version_counts_in_any_order_of_arrival(spark):
         assert after(order) == want
 
 
+def test_only_parts_with_changes_are_written(spark, tmp_path):
+    table = str(tmp_path / "trips")
+    now = lambda: sorted(r.trip_distance for r in corrections.corrected_trips(spark, table).collect())
+    files = lambda: {str(f) for f in tmp_path.rglob("*.parquet") if "/trips/part=" in str(f)}
+    corrections.apply_arrival(versions(spark, (5, 1, False, 1.0), (6, 1, False, 2.0), (15, 1, False, 3.0), (25, 1, True, 4.0)), table, 10)
+    assert now() == [1.0, 2.0, 3.0]
+    earlier, first = corrections.corrected_trips(spark, table), files()
+    corrections.apply_arrival(versions(spark, (15, 2, True, 3.0), (25, 2, False, 4.5), (5, 1, False, 9.0)), table, 10)
+    assert now() == [1.0, 2.0, 4.5]
+    assert {f.split("part=")[1].split("/")[0] for f in files() - first} == {"2"}
+    assert earlier.count() == 3
+    second = files()
+    corrections.apply_arrival(versions(spark, (25, 1, False, 7.0)), table, 10)
+    assert now() == [1.0, 2.0, 4.5] and files() == second
+    corrections.apply_arrival(versions(spark, (5, 2, True, 1.0), (6, 2, True, 1.0), (25, 3, True, 1.0)), table, 10)
+    assert now() == [] and corrections.corrected_trips(spark, table).columns == TRIP_COLUMNS
+
+
 def test_all_records_of_a_table(spark, sf001):
     rows = catalog.read_table(spark, sf001, "trip_versions")
     newest = corrections.latest_versions(rows).where("NOT withdrawn")

@@ -64,8 +64,8 @@ def trip_expressions() -> dict:
     return exprs
 
 
-def derive_trip_columns(clean: DataFrame, key_cols: Sequence[str] | None = None) -> DataFrame:
-    """One ``select`` from cleaned raw records to the 35 trip columns, alphabetical."""
+def derive_trip_columns(clean: DataFrame, key_cols: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """One ``select`` from cleaned raw records to the 35 trip columns, alphabetical, after those of ``keep``."""
     exprs = trip_expressions()
     exprs["id"] = keyed_id(key_cols) if key_cols else random_id()
-    return clean.select(*[exprs[c].cast(TRIP_TYPES[c]).alias(c) for c in TRIP_COLUMNS])
+    return clean.select(*keep, *[exprs[c].cast(TRIP_TYPES[c]).alias(c) for c in TRIP_COLUMNS])

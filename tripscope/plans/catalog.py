@@ -654,15 +654,11 @@ def append_trip_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def apply_trip_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """The trip table after first versions were written and all later ones applied to it."""
-    run = new_run_folder(spark, "apply_trip_corrections")
+    table = f"{new_run_folder(spark, 'apply_trip_corrections')}/trips"
     versions = read_table(spark, folder, "trip_versions")
-    trips = ledger = None
-    for step, arrived in enumerate((versions.where("version <= 1"), versions.where("version > 1"))):
-        changes = corrections.news(arrived, ledger)
-        sink_parquet(corrections.updated_trips(changes, trips), f"{run}/{step}/trips")
-        sink_parquet(corrections.updated_ledger(changes, ledger), f"{run}/{step}/versions")
-        trips, ledger = (spark.read.parquet(f"{run}/{step}/{name}") for name in ("trips", "versions"))
-    return trips
+    for arrived in (versions.where("version <= 1"), versions.where("version > 1")):
+        corrections.apply_arrival(arrived, table)
+    return corrections.corrected_trips(spark, table)
 
 
 def monthly_refresh(spark: SparkSession, folder: str) -> DataFrame:

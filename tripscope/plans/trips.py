@@ -16,15 +16,16 @@ from tripscope.sources.sinks import sink_parquet
 FIRST_BATCH = "first"
 
 
-def transform_trips(raw: DataFrame, key_cols: Sequence[str] | None = None) -> DataFrame:
+def transform_trips(raw: DataFrame, key_cols: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Clean raw trips and derive the trip table; lazy, a single narrow stage.
 
     ``raw`` may carry either spelling of the airport fee column and any of the
     drifted types; it is conformed to the standard schema first.  ``key_cols``
     name the columns that ids derive from; without them ids are random.
+    Those of them in ``keep`` stay in the table.
     """
     extra = [c for c in key_cols or () if c not in RAW_TRIP_COLUMNS]
-    return derive_trip_columns(clean_trips(conform_raw_trips(raw, extra)), key_cols)
+    return derive_trip_columns(clean_trips(conform_raw_trips(raw, extra)), key_cols, keep)
 
 
 def write_batch(rows: DataFrame, table: str, batch: str, replace_table: bool = False) -> None:
