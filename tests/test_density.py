@@ -66,3 +66,10 @@ def test_unusable_features_and_empty_tables(spark):
     close = [(f"e{i}", [0.0, i / 100]) for i in range(10)]
     assert found(density_segments(spark.createDataFrame(rows + close, SCHEMA))) == noise | {i: "e0" for i, _ in close}
     assert found(density_segments(spark.createDataFrame([], SCHEMA))) == {}
+
+
+def test_no_side_of_a_join_is_sent_whole(spark, capsys):
+    rows = [(f"e{i}", [0.0, i / 100]) for i in range(12)]
+    density_segments(spark.createDataFrame(rows, SCHEMA)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
