@@ -7,7 +7,7 @@ import math
 
 import pytest
 
-from tripscope.operators import cleaning
+from tripscope.operators import cleaning, quality
 from tripscope.plans.trips import transform_trips
 from tripscope.schema import RAW_TRIP_SCHEMA, TRIP_COLUMNS
 
@@ -174,3 +174,12 @@ def test_plan_has_no_python_and_pushes_filters(spark, sf001):
     plan = buf.getvalue()
     assert "Python" not in plan and "Exchange" not in plan
     assert "PushedFilters: [IsNotNull(VendorID)" in plan
+
+
+def test_repeated_rows_are_counted_without_holding_the_single_ones(spark, capsys):
+    nan = float("nan")
+    rows = [(1, None, nan), (1, None, nan), (1, "a", 0.0), (1, "a", -0.0), (1, "a", 0.0), (2, "a", 0.0), (None, None, None)]
+    found = quality.duplicate_rows(spark.createDataFrame(rows, "digest int, name string, amount double"))
+    assert sorted((r.digest, r.name or "", str(r.amount), r.copies) for r in found.collect()) == [(1, "", "nan", 2), (1, "a", "0.0", 3)]
+    found.explain()
+    assert "LeftSemi" in capsys.readouterr().out

@@ -43,10 +43,17 @@ def duplicate_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 
     Grouping treats null as equal to null and NaN as equal to NaN.  Rows are
     only reported; nothing is removed from other outputs.
+
+    Most rows occur once.  A count by a hash of the row leaves them out, so
+    whole rows are only held for those whose hash repeats.
     """
-    cols = cols or df.columns
+    keys = [F.col(f"`{c}`") for c in cols or df.columns]
+    digest = max(df.columns, key=len) + "_digest"  # longer than any other name
+    rows = df.withColumn(digest, F.xxhash64(*keys))
+    repeated = rows.groupBy(digest).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
     return (
-        df.groupBy(*[F.col(f"`{c}`") for c in cols])
+        rows.join(repeated, digest, "left_semi")
+        .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
