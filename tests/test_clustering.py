@@ -152,3 +152,17 @@ def test_label_agreement_counts_pairs_and_is_one_for_clear_clusters(spark):
         assert in_both <= min(in_a, in_b) and index <= 1.0
         if in_a == in_b == in_both:
             assert index == 1.0
+
+
+def test_fits_for_several_k_share_each_scan_and_equal_single_fits(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    points = [(rng.normal(c, 1.0, 3).tolist(),) for c in (0, 5, 11, 30) for _ in range(100)]
+    df, scans = spark.createDataFrame(points, "features array<double>"), []
+    count = clustering.cluster_sums
+    monkeypatch.setattr(clustering, "cluster_sums", lambda *a: scans.append(1) or count(*a))
+    rows = clustering.k_sweep(df, 2, 5)
+    assert len(scans) <= 22
+    for k, cost, score in rows:
+        centers = clustering.fit_kmeans(df, k).centers
+        labelled = df.select("features", clustering.nearest_center(F.col("features"), centers)[0].alias("cluster"))
+        assert np.isclose(cost, clustering.wcss(df, centers)[1]) and np.isclose(score, clustering.silhouette(labelled))
