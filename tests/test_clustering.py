@@ -166,3 +166,11 @@ def test_fits_for_several_k_share_each_scan_and_equal_single_fits(spark, monkeyp
         centers = clustering.fit_kmeans(df, k).centers
         labelled = df.select("features", clustering.nearest_center(F.col("features"), centers)[0].alias("cluster"))
         assert np.isclose(cost, clustering.wcss(df, centers)[1]) and np.isclose(score, clustering.silhouette(labelled))
+
+
+def test_packed_points_come_back_unchanged(spark):
+    points = [[0.1 * i, -1.0 / (i + 1), 1e300] for i in range(1000)]
+    rows = spark.createDataFrame([(p,) for p in points], "features array<double>").repartition(3)
+    blocks = clustering.packed(rows)
+    assert blocks.count() == 3
+    assert sorted(r.features for r in clustering.unpacked(blocks).collect()) == sorted(points)

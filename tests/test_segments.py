@@ -170,3 +170,17 @@ def test_readers_never_see_a_mix_of_versions(spark, sf0001):
     old = catalog.derived_trips(spark, sf0001).count()
     both = old + catalog.new_month_trips(spark, sf0001).count()
     assert seen == {"before": (old,) * 3, "during": (old,) * 3, "after": (both,) * 3}
+
+
+def test_cluster_sample_does_not_shuffle_all_trips(spark, tmp_path):
+    trips = spark.range(50_000).select(F.format_string("trip-%08d", "id").alias("id"), F.col("id").alias("fare"))
+    trips.write.parquet(f"{tmp_path}/trips")
+    trips.select("id", (F.col("fare") % 4).cast("int").alias("cluster")).write.parquet(f"{tmp_path}/labels")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    try:
+        sample = segments.cluster_sample(spark.read.parquet(f"{tmp_path}/trips"), spark.read.parquet(f"{tmp_path}/labels"), 5)
+        assert "hashpartitioning" not in sample._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.fare, r.cluster) for r in sample.collect()) == [(i, i % 4) for i in range(20)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
