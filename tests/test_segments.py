@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
+from glob import glob
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.test_io import raw_month
 from tripscope.plans import catalog, segments
 from tripscope.schema import CLUSTER_FEATURES, CORRELATION_FEATURES
-from tripscope.session import published_root
+from tripscope.session import checkpoint_root, published_root
 
 
 def matrix(df, cols=CLUSTER_FEATURES) -> np.ndarray:
@@ -184,3 +188,14 @@ def test_cluster_sample_does_not_shuffle_all_trips(spark, tmp_path):
         assert sorted((r.fare, r.cluster) for r in sample.collect()) == [(i, i % 4) for i in range(20)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_a_new_version_is_written_only_where_it_is_published(spark, tmp_path):
+    for table, month in (("yellow_trips", 7), ("yellow_trips_drift", 8)):
+        raw_month(spark, month, 9).write.parquet(f"{tmp_path}/{table}.parquet")
+    runs = f"{checkpoint_root(spark)}/tripscope/republish_while_read/*/".removeprefix("file:")
+    before = set(glob(runs))
+    seen = {r.reader: tuple(r)[1:] for r in catalog.republish_while_read(spark, str(tmp_path)).collect()}
+    assert seen == {"before": (9,) * 3, "during": (9,) * 3, "after": (18,) * 3}
+    (run,) = set(glob(runs)) - before
+    assert os.listdir(run) == ["published"]
