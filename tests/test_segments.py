@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from glob import glob
 
 import numpy as np
@@ -138,6 +139,31 @@ def test_unusual_trips_by_mahalanobis_distance(spark, sf001, earlier):
     assert np.allclose(got, np.sort(want[want > 29.588]), rtol=1e-6)
 
 
+def test_distance_with_constant_features_and_few_trips(spark):
+    """Against all components one by one; constant features and missing trips add nothing, a null feature leaves no distance."""
+    x = np.random.default_rng(3).normal(5, 2, (40, 10)).round(3)
+    x[:, 0], x[:, 4], x[:, 7] = 3.0, -1.0, x[:, 6] * 2 + 1
+    types = ", ".join(f"{name} double" for name in CLUSTER_FEATURES)
+    for rows, rank in ((x, 7), (x[:2], 1), (x[:1], 0), (x[:0], 0)):
+        model = segments.fit_reduction(spark.createDataFrame(rows.tolist(), types))
+        scores = np.nan_to_num((x - model.moments.mean) / np.where(model.moments.std > 0, model.moments.std, np.nan)) @ model.pca.components.T
+        vary = model.pca.eigenvalues >= 1e-9
+        assert vary.sum() == rank
+        want = (scores[:, vary] ** 2 / model.pca.eigenvalues[vary]).sum(axis=1)
+        assert np.allclose([r[0] for r in spark.createDataFrame(x.tolist(), types).select(model.distance()).collect()], want)
+        gaps = [[*row[:9], None] for row in x.tolist()]
+        assert {r[0] is None for r in spark.createDataFrame(gaps, types).select(model.distance()).collect()} == {rank > 0}
+
+
+def test_filter_on_distance_is_compiled(spark, sf0001, tmp_path, capsys):
+    """Java leaves methods of more than 8000 bytes uncompiled and interprets them for every trip."""
+    catalog.derived_trips(spark, sf0001).write.parquet(f"{tmp_path}/trips")
+    trips = spark.read.parquet(f"{tmp_path}/trips")
+    segments.unusual_trips(trips, segments.fit_reduction(trips)).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_feature_drift_against_sorted_arrays(spark, sf001, earlier, new):
     rows = {r.feature: r for r in catalog.feature_drift(spark, sf001).collect()}
     assert set(rows) == set(CLUSTER_FEATURES)

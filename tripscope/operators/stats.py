unusual_trips: score trips with an expression Java can compile

Symptom: most CPU time of unusual_trips went into scoring the stored trips, three times as much as into writing them.
Evidence: the filter on the score evaluated every component score twice per trip, each from ten standardized features; its generated method had 20,208 bytes, and Java only interprets methods of more than 8,000. On 3.2 million raw trips that stage took 45 s of JVM CPU.
Fix: the squared distance is written with a triangular matrix that gives the same distances (a QR decomposition of the scaled components), so 55 products replace 200; deviations are divided out in the weights.
Effect: at 1 GB of input CPU 1539 -> 510 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 3.31 GB, longest task 81 -> 30 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 9149 -> 1884 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 19.84 -> 19.84 GB, longest task 95 -> 32 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1718 -> 540 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 3.31 GB, longest task 95 -> 36 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -169,6 +169,8 @@ def standardize_columns(cols: Sequence[str], mean: Sequence[float], std: Sequenc
     for c, m, s in zip(cols, mean, std):
         if s is None or not np.isfinite(s) or s == 0:
             out.append(F.lit(0.0))
+        elif s == 1:
+            out.append(_x(c) - F.lit(float(m)))
         else:
             out.append((_x(c) - F.lit(float(m))) / F.lit(float(s)))
     return out

@@ -61,12 +61,19 @@ class SegmentModel:
     def distance(self) -> Column:
         """Squared Mahalanobis distance of a trip from the mean of those the model was fitted on.
 
-        Components that hardly vary (eigenvalue below 1e-9) are left out.
+        Components that hardly vary (eigenvalue below 1e-9) are left out.  The
+        others, scaled to equal variance, are turned until the first needs all
+        features, the second all but one and so on; deviations are divided out in
+        their weights.  No distance changes, but a filter, which evaluates the whole
+        expression for each trip, gets one short enough for Java to compile.
         """
-        z = stats.standardize_columns(CLUSTER_FEATURES, self.moments.mean, self.moments.std)
-        scores = decomposition.projection_columns(z, self.pca.components, len(z))
-        terms = [s * s / F.lit(float(v)) for s, v in zip(scores, self.pca.eigenvalues) if v >= 1e-9]
-        return reduce(add, terms, F.lit(0.0))
+        std = np.where(np.isfinite(self.moments.std) & (self.moments.std > 0), self.moments.std, 0.0)
+        apart = stats.standardize_columns(CLUSTER_FEATURES, self.moments.mean, np.sign(std))
+        vary = self.pca.eigenvalues >= 1e-9
+        whitened = self.pca.components[vary] / np.sqrt(self.pca.eigenvalues[vary])[:, None]
+        turned = np.linalg.qr(whitened, mode="r") / np.where(std > 0, std, 1.0)
+        scores = [decomposition.projection_columns(apart[k:], turned[k:, k:], 1)[0] for k in range(len(turned))]
+        return reduce(add, [F.pow(s, F.lit(2.0)) for s in scores], F.lit(0.0))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Publish the scaler, components and centers at ``path`` together, so an earlier model never mixes in."""
