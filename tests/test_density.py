@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from tripscope.operators import density
 from tripscope.operators.density import density_segments
 from tripscope.plans import catalog
 
@@ -73,3 +74,19 @@ def test_no_side_of_a_join_is_sent_whole(spark, capsys):
     density_segments(spark.createDataFrame(rows, SCHEMA)).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_vectors_with_enough_neighbours_in_their_cell_are_not_sent_to_others(spark, monkeypatch):
+    """Four small groups of one cell that only together make their vectors dense, and a single vector."""
+    sizes, saved = {}, density.saved
+
+    def counted(df, job):
+        table = saved(df, job)
+        sizes[job] = table.count()
+        return table
+
+    monkeypatch.setattr(density, "saved", counted)
+    places = [(x + i / 100, y) for x in (0.1, 0.6) for y in (0.1, 0.6) for i in range(3)]
+    rows = [(f"t{i:02d}", list(v)) for i, v in enumerate([*places, (5.5, 5.5)])]
+    assert found(density_segments(spark.createDataFrame(rows, SCHEMA))) == plain_segments(rows)
+    assert sizes["density-queries"] == 1

density_segments: settle crowded vectors in their own cell, drop far parts early

Symptom: density_segments shuffled 4,247 MB for 200,000 vectors of about 12 MB.
Evidence: by Spark's event log, 1,242 MB were vectors paired with boxes all around them, nearly all of them then dropped for having enough neighbours; 577 MB were neighbours of grid cells listed only to skip some vectors; 473 MB were parts of boxes out of reach of the box they were to be compared with.
Fix: each vector is first counted against the boxes of its own cell, where it takes one row, and only those still short of neighbours go to the cells around; this replaces the list of neighbouring cells. Parts out of reach of the whole other box are dropped before the second join.
Effect: at 1 GB of input CPU 2621 -> 2123 s, shuffle 24.33 -> 12.66 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 4.73 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 487 -> 369 MB; at 6 GB of input CPU 4587 -> 3668 s, shuffle 50.35 -> 35.50 GB, spill 0.00 -> 0.00 GB, read 19.78 -> 19.99 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 605 -> 571 MB; with hot keys, at 1 GB of input CPU 3046 -> 2025 s, shuffle 24.33 -> 12.66 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 4.73 GB, longest task 29 -> 15 s, peak JVM execution memory of a task 487 -> 369 MB.

@@ -78,15 +78,33 @@ def _side_by_side(size: int, lo: str, hi: str, other_lo: str, other_hi: str) ->
     return close
 
 
+def _matrix(table: pa.Table, name: str) -> np.ndarray:
+    """A column of vectors, one row each."""
+    return table[name].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(table), -1)
+
+
+def _still_thin(queries: pa.Table, leaves: pa.Table, least: int) -> pa.Table:
+    """Those of ``queries`` for which the boxes ``leaves`` of the same cell do not make sure of ``least`` neighbours."""
+    if not len(queries):
+        return queries
+    x, lo, hi, trips = _matrix(queries, "x"), _matrix(leaves, "lo"), _matrix(leaves, "hi"), leaves["trips"].to_numpy()
+    thin, some = [], max(1, 1_000_000 // len(leaves))
+    for start in range(0, len(x), some):
+        span = 0.0
+        for v, low, high in zip(x[start : start + some].T, lo.T, hi.T):
+            span = span + np.minimum(low - v[:, None], v[:, None] - high) ** 2
+        thin.append((span <= REACH) @ trips < least)
+    return queries.filter(pa.array(np.concatenate(thin)))
+
+
 def _within_reach(queries: pa.Table, leaves: pa.Table) -> pa.Table:
     """Every vector of ``queries`` with each box of ``leaves`` that it may have neighbours in.
 
     Both belong to one cell of side 1, which has a bounded number of fine cells.
     """
-    rows = lambda table, name: table[name].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(table), -1)
     found = [np.zeros((2, 0), int)]
     if len(queries) and len(leaves):
-        x, lo, hi = rows(queries, "x"), rows(leaves, "lo"), rows(leaves, "hi")
+        x, lo, hi = _matrix(queries, "x"), _matrix(leaves, "lo"), _matrix(leaves, "hi")
         some = max(1, 1_000_000 // len(leaves))
         for start in range(0, len(x), some):
             gap = 0.0
@@ -120,16 +138,17 @@ def _near_cells(points: DataFrame, size: int) -> DataFrame:
 def _thin_points(points: DataFrame, near: DataFrame, size: int, fine: int, least: int) -> DataFrame:
     """``query, id, gap``: every vector with fewer than ``least`` neighbours, with each of these and its squared distance.
 
-    Vectors of one fine cell and of those next to it are all neighbours, so only
-    those of cells with few trips around are looked at.  A vector is dropped as soon as the boxes within its
-    reach hold enough trips; what is left has few neighbours, all known one by one.
+    Vectors of one fine cell are all neighbours, so only those of cells with few
+    trips are looked at.  Most of these have enough neighbours in their own cell
+    of side 1 and are dropped before any vector is sent to the cells around it.
+    Another is dropped as soon as the boxes within its reach hold enough trips;
+    what is left has few neighbours, all known one by one.
     """
     leaves = saved(_boxes(points, size, _cell(size, 0).alias("other"), _cell(size, fine).alias("part")), "density-leaves")
-    around = _next_to(leaves.where(F.col("trips") < least).select("part"), "part", size, fine)
-    around = _joined_by_key(around, leaves.select(F.col("part").alias("next"), "trips"), "next")
-    empty = around.groupBy("part").agg(F.sum("trips").alias("trips")).where(F.col("trips") < least).select("part")
-    queries = _joined_by_key(points.withColumn("part", _cell(size, fine)), empty, "part")
-    queries = saved(queries.select(F.col("id").alias("query"), "x", _cell(size, 0).alias("cell")), "density-queries")
+    queries = _joined_by_key(points.withColumn("part", _cell(size, fine)), leaves.where(F.col("trips") < least).select("part"), "part")
+    queries = queries.select(F.col("id").alias("query"), "x", _cell(size, 0).alias("cell"))
+    own = queries.groupBy("cell").cogroup(leaves.groupBy("other"))
+    queries = saved(own.applyInArrow(lambda some, boxes: _still_thin(some, boxes, least), queries.schema), "density-queries")
     queries = _joined_by_key(queries, near, "cell").where(_between(size, "x", "x", "other_lo", "other_hi")[0] <= REACH)
     queries, level = queries.select("query", "x", "other"), fine
     schema = T.StructType([*queries.drop("other").schema, *leaves.drop("other").schema])
@@ -152,7 +171,8 @@ def _joined(dense: DataFrame, near: DataFrame, size: int, fine: int) -> DataFram
 
     Fine cells next to each other are linked without a look at their vectors.
     Only what is still apart then is compared, by boxes that are split where
-    it is in doubt whether two vectors are neighbours.
+    it is in doubt whether two vectors are neighbours.  A part that is out of
+    reach of the whole other box is dropped before it meets the parts of that.
     """
     leaves = saved(_boxes(dense, size, _cell(size, fine).alias("cell")).select("cell", "id"), "density-dense-cells")
     links = _next_to(leaves.withColumnRenamed("id", "a"), "cell", size, fine).where("cell < next")
@@ -178,10 +198,10 @@ def _joined(dense: DataFrame, near: DataFrame, size: int, fine: int) -> DataFram
         ends = [pairs.select(*[F.col(f"{end}_{c}").alias(c) for c in ("segment", "part", "points")]) for end in "ab"]
         whole = ends[0].union(ends[1]).withColumnRenamed("part", "cell")
         parts = saved(_parts(dense, whole, size, level, "segment"), "density-parts")
-        pairs = pairs.select("a_segment", "b_segment", F.col("a_part").alias("a_cell"), F.col("b_part").alias("b_cell"))
-        for end in "ab":
-            inner = side(parts, end, F.col("cell").alias(f"{end}_cell"))
-            pairs = _joined_by_key(pairs, inner, [f"{end}_segment", f"{end}_cell"])
+        pairs = pairs.select("a_segment", "b_segment", F.col("a_part").alias("a_cell"), F.col("b_part").alias("b_cell"), "b_lo", "b_hi")
+        pairs = _joined_by_key(pairs, side(parts, "a", F.col("cell").alias("a_cell")), ["a_segment", "a_cell"])
+        pairs = pairs.where(_between(size, "a_lo", "a_hi", "b_lo", "b_hi")[0] <= REACH).drop("b_lo", "b_hi")
+        pairs = _joined_by_key(pairs, side(parts, "b", F.col("cell").alias("b_cell")), ["b_segment", "b_cell"])
         level += STEP
     all_links = links[0]
     for more in links[1:]:
